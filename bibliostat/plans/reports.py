@@ -9,8 +9,9 @@ themselves take DataFrames and can be reused on any works table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import people, references, works
+from ..operators import citations, coauthors, graph, people, references, works
 from ..sources.tables import read_records
 
 
@@ -137,3 +138,66 @@ def reference_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def references_per_work(spark: SparkSession, tables_dir: str) -> DataFrame:
     return references.references_per_work(_records(spark, tables_dir))
+
+
+# Citations
+
+
+def citations_received(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.citations_received(_records(spark, tables_dir))
+
+
+def citations_received_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.citations_received_normalized(_records(spark, tables_dir))
+
+
+def most_cited_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.most_cited_topk(_records(spark, tables_dir), k=100)
+
+
+def in_corpus_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.in_corpus_citations(_records(spark, tables_dir))
+
+
+def self_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.self_citations(_records(spark, tables_dir))
+
+
+def group_citation_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.group_citation_flows(_records(spark, tables_dir))
+
+
+def cocitation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.cocitation_pairs(_records(spark, tables_dir), min_count=2)
+
+
+def bibliographic_coupling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.bibliographic_coupling(_records(spark, tables_dir), min_shared=5)
+
+
+def author_h_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.author_h_index(_records(spark, tables_dir))
+
+
+def citation_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = _records(spark, tables_dir)
+    nodes = citations.corpus_dois(records).select(F.col("doi").alias("id"))
+    edges = citations.in_corpus_citations(records).where(
+        F.col("citing_doi").isNotNull() & (F.col("citing_doi") != F.col("cited_doi"))
+    ).select(F.col("citing_doi").alias("src"), F.col("cited_doi").alias("dst"))
+    return graph.pagerank(nodes, edges, damping=0.85)
+
+
+# Co-authorship
+
+
+def coauthor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coauthors.coauthor_pairs(_records(spark, tables_dir))
+
+
+def coauthor_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coauthors.coauthor_degree(_records(spark, tables_dir))
+
+
+def coauthor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coauthors.coauthor_components(_records(spark, tables_dir))
