@@ -26,8 +26,8 @@ def usable_dois(refs_doi: Column | str) -> Column:
     return F.filter(_c(refs_doi), lambda d: d.isNotNull() & (F.trim(d) != ""))
 
 
-# Leading and trailing white space of any kind (Unicode spaces included).
-_EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+# Leading and trailing characters with the Unicode White_Space property.
+_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
 def strip_space(text: Column | str) -> Column:

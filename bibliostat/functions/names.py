@@ -61,8 +61,8 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
 
-# Every Unicode white space character, for removal in name normal forms.
-_ANY_SPACE = r"[\s\p{Z}\x{0085}\x{200B}\x{FEFF}]"
+# Every character with the Unicode White_Space property.
+_ANY_SPACE = r"\p{IsWhite_Space}"
 
 
 def name_normal_form(key: Column | str) -> Column:

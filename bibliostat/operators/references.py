@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dois import is_usable_doi
+from ..functions.dois import extract_doi, is_usable_doi
 from ..functions.names import UNKNOWN, fallback_key
 
 DEFAULT_PERCENTILE_ACCURACY = 10_000
@@ -110,3 +110,26 @@ def references_per_work(records: DataFrame) -> DataFrame:
     """Distinct usable cited DOIs per record DOI (nulls pooled), 0 when none."""
     cited = records.select("doi", F.explode_outer(record_cited_dois()).alias("cited_doi"))
     return cited.distinct().groupBy("doi").agg(F.count("cited_doi").alias("references"))
+
+
+def extract_dois_from_unstructured(records: DataFrame) -> DataFrame:
+    """DOIs recovered from the free text of references that lack a usable DOI.
+
+    References are unnested from three leaf arrays (DOI, key, text) so only
+    those columns are read from the nested store.
+    """
+    refs = records.select(
+        "doi",
+        F.inline(
+            F.arrays_zip(
+                F.col("reference.doi").alias("ref_doi"),
+                F.col("reference.key").alias("key"),
+                F.col("reference.unstructured").alias("text"),
+            )
+        ),
+    )
+    return (
+        refs.where(~is_usable_doi("ref_doi") | F.col("ref_doi").isNull())
+        .select("doi", "key", extract_doi("text").alias("extracted_doi"))
+        .where(F.col("extracted_doi").isNotNull())
+    )

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import citations, coauthors, graph, people, references, works
-from ..sources.tables import read_records
+from ..operators import approx, citations, coauthors, graph, people, quality, references, works
+from ..sources.tables import read_records, read_responses
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,3 +201,73 @@ def coauthor_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coauthor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coauthors.coauthor_components(_records(spark, tables_dir))
+
+
+# Data quality
+
+
+def doi_case_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.doi_case_conflicts(_records(spark, tables_dir))
+
+
+def group_title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.group_title_variants(_records(spark, tables_dir))
+
+
+def person_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.person_name_variants(_records(spark, tables_dir))
+
+
+def cited_doi_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.cited_doi_variants(_records(spark, tables_dir))
+
+
+def orcid_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orcid_name_conflicts(_records(spark, tables_dir))
+
+
+def date_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.date_parse_failures(_records(spark, tables_dir))
+
+
+def duplicate_doi_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_doi_records(read_responses(spark, tables_dir))
+
+
+def response_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.response_status_counts(read_responses(spark, tables_dir))
+
+
+def fetch_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.fetch_lag_quantiles(read_records(spark, tables_dir, keep=("fetched_at",)))
+
+
+def late_or_early_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_or_early_fetches(read_records(spark, tables_dir, keep=("file_name", "fetched_at")))
+
+
+def store_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.store_column_profile(_records(spark, tables_dir))
+
+
+# Approximate reports and text extraction
+
+
+def approx_distinct_cited_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_cited_per_group(_records(spark, tables_dir))
+
+
+def approx_people_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_people_per_month(_records(spark, tables_dir))
+
+
+def approx_references_per_work_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_references_per_work_quantiles(_records(spark, tables_dir))
+
+
+def approx_top_cited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_cited(_records(spark, tables_dir), share=0.001)
+
+
+def extract_dois_from_unstructured(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return references.extract_dois_from_unstructured(_records(spark, tables_dir))
