@@ -36,13 +36,16 @@ def record_cited_dois(refs: str = "reference") -> Column:
     return F.array_distinct(F.filter(F.col(f"{refs}.doi"), lambda d: is_usable_doi(d)))
 
 
-def author_references(records: DataFrame) -> DataFrame:
-    """Distinct (full_name, doi, cited_doi) triples behind references per person."""
-    per_record = records.select(
+def _record_sets(records: DataFrame) -> DataFrame:
+    """Per record: doi, its distinct named keys and distinct usable cited DOIs (both sorted)."""
+    return records.select(
         "doi",
-        record_fallback_keys().alias("keys"),
-        record_cited_dois().alias("cited"),
+        F.array_sort(record_fallback_keys()).alias("keys"),
+        F.array_sort(record_cited_dois()).alias("cited"),
     ).where((F.size("keys") > 0) & (F.size("cited") > 0))
+
+
+def _triples(per_record: DataFrame) -> DataFrame:
     return (
         per_record.select(F.explode("keys").alias("full_name"), "doi", "cited")
         .select("full_name", "doi", F.explode("cited").alias("cited_doi"))
@@ -50,12 +53,38 @@ def author_references(records: DataFrame) -> DataFrame:
     )
 
 
+def author_references(records: DataFrame) -> DataFrame:
+    """Distinct (full_name, doi, cited_doi) triples behind references per person."""
+    return _triples(_record_sets(records))
+
+
 def references_per_person(records: DataFrame) -> DataFrame:
-    """Number of distinct references with a DOI each named person made."""
+    """Number of distinct references with a DOI each named person made.
+
+    Most DOIs have one version (or identical copies): there, every named
+    author simply gets the size of the record's cited set, and no triple is
+    ever generated -- the shuffle carries one row per authorship instead of
+    one per (author, reference). Only DOIs whose records disagree on authors
+    or references go through distinct triples, which is what their union
+    semantics needs. Versions are compared exactly (min and max of the sorted
+    sets per DOI), not by hash.
+    """
+    per_record = _record_sets(records)
+    versions = per_record.groupBy("doi").agg(
+        F.min(F.struct("keys", "cited")).alias("lo"), F.max(F.struct("keys", "cited")).alias("hi")
+    )
+    single = versions.where(F.col("lo") == F.col("hi")).select(
+        F.explode("lo.keys").alias("full_name"), F.size("lo.cited").cast("long").alias("n")
+    )
+    multi_dois = versions.where(F.col("lo") != F.col("hi")).select("doi")
+    multi = (
+        _triples(per_record.join(multi_dois, per_record["doi"].eqNullSafe(multi_dois["doi"]), "left_semi"))
+        .select("full_name", F.lit(1).cast("long").alias("n"))
+    )
     return (
-        author_references(records)
+        single.unionByName(multi)
         .groupBy("full_name")
-        .agg(F.count(F.lit(1)).alias("total_references"))
+        .agg(F.sum("n").alias("total_references"))
     )
 
 
