@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..checkpoints import ensure_checkpoint_dir
+
 CHECKPOINT_EVERY = 5
 
 
@@ -24,6 +26,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     ``rel_tol`` relative to itself. Each round is one Spark job whose only
     result on the driver is (largest relative change, dangling mass).
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").alias("doi"), F.lit(None).cast("double").alias("rank")).limit(0)
@@ -72,6 +75,7 @@ def connected_components(vertices: DataFrame, memberships: DataFrame, max_iter:
     start as the ids themselves, so each component ends labelled by its
     smallest id. Returns ``id``, ``component``.
     """
+    ensure_checkpoint_dir(vertices.sparkSession)
     m = memberships.select("id", "group").distinct().checkpoint(eager=True)
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     for i in range(1, max_iter + 1):

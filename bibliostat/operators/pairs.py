@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..checkpoints import ensure_checkpoint_dir
+
 
 def _prefix_memberships(m: DataFrame, t: int) -> DataFrame:
     """Memberships minus each set's ``t - 1`` most frequent tokens."""
@@ -48,6 +50,7 @@ def overlap_pairs(memberships: DataFrame, min_overlap: int) -> DataFrame:
     """
     if min_overlap < 1:
         raise ValueError("min_overlap must be at least 1")
+    ensure_checkpoint_dir(memberships.sparkSession)
     m = memberships.select("set_id", "token").distinct()
     sizes = m.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_overlap)
     m = m.join(sizes.select("set_id"), "set_id", "left_semi").checkpoint(eager=True)

@@ -13,15 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+from ..checkpoints import shared_root
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
