@@ -115,33 +115,32 @@ def date_parse_failures(records: DataFrame) -> DataFrame:
 def duplicate_doi_records(responses: DataFrame) -> DataFrame:
     """DOIs with two or more records and how their versions differ.
 
-    ``distinct_rows`` compares whole response rows (nested values included):
-    rows are first reduced to distinct (doi, row) and then counted per DOI.
+    DOIs with two or more records are found first from a partially aggregated
+    count; only their rows are then compared. ``distinct_rows`` compares whole
+    response rows exactly (nested values included), so those rows -- and only
+    those -- are shuffled whole.
     """
     doi = F.col("message.doi")
-    base = responses.where(doi.isNotNull())
-    records = base.groupBy(doi.alias("doi")).agg(F.count(F.lit(1)).alias("records")).where(
-        F.col("records") >= 2
-    )
-    rows = base.distinct().groupBy(F.col("message.doi").alias("doi")).agg(
-        F.count(F.lit(1)).alias("distinct_rows")
-    )
+    base = responses.where(doi.isNotNull()).withColumn("_doi", doi)
+    records = base.groupBy("_doi").agg(F.count(F.lit(1)).alias("records")).where(F.col("records") >= 2)
+    dups = base.join(records.select("_doi"), "_doi", "left_semi")
+    rows = dups.distinct().groupBy("_doi").agg(F.count(F.lit(1)).alias("distinct_rows"))
     dates = (
-        base.select(doi.alias("doi"), F.col("message.created.date_time").alias("d"))
+        dups.select("_doi", F.col("message.created.date_time").alias("d"))
         .where(F.col("d").isNotNull()).distinct()
-        .groupBy("doi").agg(F.count(F.lit(1)).alias("distinct_dates"))
+        .groupBy("_doi").agg(F.count(F.lit(1)).alias("distinct_dates"))
     )
     groups = (
-        base.select(doi.alias("doi"), F.col("message.group_title").alias("g"))
+        dups.select("_doi", F.col("message.group_title").alias("g"))
         .where(F.col("g").isNotNull()).distinct()
-        .groupBy("doi").agg(F.count(F.lit(1)).alias("distinct_groups"))
+        .groupBy("_doi").agg(F.count(F.lit(1)).alias("distinct_groups"))
     )
     return (
-        records.join(rows, "doi")
-        .join(dates, "doi", "left")
-        .join(groups, "doi", "left")
+        records.join(rows, "_doi")
+        .join(dates, "_doi", "left")
+        .join(groups, "_doi", "left")
         .select(
-            "doi", "records", "distinct_rows",
+            F.col("_doi").alias("doi"), "records", "distinct_rows",
             F.coalesce("distinct_dates", F.lit(0)).cast("long").alias("distinct_dates"),
             F.coalesce("distinct_groups", F.lit(0)).cast("long").alias("distinct_groups"),
         )
