@@ -12,7 +12,10 @@ outside each set's ``t - 1`` most frequent tokens (pigeonhole). So candidate
 pairs come from a self-join on the *prefix* tokens only -- every token of a
 set except its ``t - 1`` most frequent -- and the hot tokens, which sit at the
 frequent end of nearly every set, never drive candidate generation.
-Candidates are then verified by counting their full overlap exactly.
+Candidates are then verified exactly, cheaply: a shared token lies in both
+prefixes (counted while generating candidates), or in one set's suffix --
+only ``t - 1`` tokens per set -- so verification looks up at most
+``2 (t - 1)`` tokens per candidate instead of whole sets.
 
 The ``t - 1`` most frequent tokens of each set are found with ``t - 1``
 rounds of a grouped ``max`` (partially aggregated) and an anti-join, so no
@@ -56,15 +59,35 @@ def overlap_pairs(memberships: DataFrame, min_overlap: int) -> DataFrame:
     m = m.join(sizes.select("set_id"), "set_id", "left_semi").checkpoint(eager=True)
 
     prefix = _prefix_memberships(m, min_overlap)
-    a = prefix.select(F.col("set_id").alias("set_a"), "token")
-    b = prefix.select(F.col("set_id").alias("set_b"), "token")
-    candidates = a.join(b, "token").where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+    suffix = m.join(prefix, ["set_id", "token"], "left_anti")
 
-    ma = m.select(F.col("set_id").alias("set_a"), "token")
-    mb = m.select(F.col("set_id").alias("set_b"), "token")
-    shared = candidates.join(ma, "set_a").join(mb, ["set_b", "token"], "left_semi")
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.col("set_id").alias(name), "token")
+
+    both_prefixes = (
+        side(prefix, "set_a").join(side(prefix, "set_b"), "token")
+        .where(F.col("set_a") < F.col("set_b"))
+        .groupBy("set_a", "set_b")
+        .agg(F.count(F.lit(1)).alias("pp"))
+        .checkpoint(eager=True)
+    )
+    pairs = both_prefixes.select("set_a", "set_b")
+    suffix_a_in_b = (
+        pairs.join(side(suffix, "set_a"), "set_a")
+        .join(side(m, "set_b"), ["set_b", "token"], "left_semi")
+        .groupBy("set_a", "set_b")
+        .agg(F.count(F.lit(1)).alias("sa"))
+    )
+    suffix_b_in_prefix_a = (
+        pairs.join(side(suffix, "set_b"), "set_b")
+        .join(side(prefix, "set_a"), ["set_a", "token"], "left_semi")
+        .groupBy("set_a", "set_b")
+        .agg(F.count(F.lit(1)).alias("sb"))
+    )
+    overlap = F.col("pp") + F.coalesce("sa", F.lit(0)) + F.coalesce("sb", F.lit(0))
     return (
-        shared.groupBy("set_a", "set_b")
-        .agg(F.count(F.lit(1)).alias("overlap"))
+        both_prefixes.join(suffix_a_in_b, ["set_a", "set_b"], "left")
+        .join(suffix_b_in_prefix_a, ["set_a", "set_b"], "left")
+        .select("set_a", "set_b", overlap.alias("overlap"))
         .where(F.col("overlap") >= min_overlap)
     )
