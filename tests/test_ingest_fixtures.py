@@ -199,3 +199,12 @@ def test_delivery_ingest_and_upsert_order(spark):
     assert kept == {"d1": "first", "d2": "later in file", "d3": "larger name"}
     years = [r.year for r in ingested.select(F.col("reference")[0]["year"].alias("year")).collect()]
     assert set(years) == {"2020"}
+
+
+def test_upsert_replaces_only_delivered_dois(spark):
+    from bibliostat.plans.delivery import upsert
+
+    store = works_df(spark, [work("d1", "old"), work("d1", "older"), work("d2", "keep"), work(None, "nameless")])
+    kept = works_df(spark, [work("d1", "new"), work("d3", "added")])
+    got = sorted((r.doi or "", r.groupTitle) for r in upsert(store, kept).collect())
+    assert got == [("", "nameless"), ("d1", "new"), ("d2", "keep"), ("d3", "added")]
