@@ -2,40 +2,36 @@
 
 A work is counted once, in the month of the earliest valid instant among all
 of its records, so a late record with an earlier date *moves* the work to an
-earlier month. That needs retraction, which Spark's streaming aggregations
-can't express on their own. The job therefore has two parts:
-
-1. A stateful step keyed by DOI (``applyInPandasWithState``) keeps each DOI's
-   earliest instant in Spark's checkpointed state store. When a DOI is first
-   seen, or its month changes, it emits ``+1`` for the new month and ``-1``
-   for the old one. Records of a key arrive as an iterator of Arrow batches and
-   are folded one batch at a time, so a hot DOI never has to fit in memory.
-2. ``foreachBatch`` pre-aggregates each micro-batch's deltas per month and
-   writes them under ``batch_id=<id>`` in overwrite mode: a batch replayed
-   after a failure rewrites the same folder, so the log stays exactly-once.
-
-The current result is the per-month sum of all logged deltas (a table with
-one row per month, whatever the number of works). No watermark is used: no
+earlier month. A DOI's earliest instant can only ever move earlier, which
+makes the job simple to keep exact:
+
+1. A streaming aggregation keeps ``min(instant)`` per DOI in Spark's
+   checkpointed state store (JVM, partial aggregation per micro-batch; all
+   null-DOI records are one key). In update mode each micro-batch emits the
+   current minimum of every DOI that received records.
+2. ``foreachBatch`` appends those (doi, instant) rows to a log under
+   ``batch_id=<id>`` in overwrite mode, so a batch replayed after a failure
+   rewrites the same folder and the log stays exactly-once.
+
+Because the minimum never increases, the current minimum of a DOI is the
+smallest instant logged for it; the current result is that per-DOI minimum
+counted per UTC month. The log holds one row per (DOI, batch that touched it)
+and can be compacted to one row per DOI at any time. No watermark is used: no
 record is ever dropped for lateness.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.dates import parse_instant
+from ..functions.dates import parse_instant, utc_month, utc_year
 from ..sources.schema import STORED_RESPONSE
 from ..sources.tables import flatten_responses
 
-DELTA_SCHEMA = "created_year int, created_month int, delta long"
-STATE_SCHEMA = "micros long, has_instant boolean"
+LOG_SCHEMA = "doi string, created_at timestamp"
 
 RESPONSES_SCHEMA = T.StructType(
     [
@@ -45,59 +41,19 @@ RESPONSES_SCHEMA = T.StructType(
     ]
 )
 
-_MICROS_PER_DAY = 86_400_000_000
-
-
-def _month_of(micros: int | None) -> tuple[int | None, int | None]:
-    if micros is None:
-        return None, None
-    day = pd.Timestamp(micros // _MICROS_PER_DAY * _MICROS_PER_DAY, unit="us")
-    return int(day.year), int(day.month)
-
-
-def _earliest_instant(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a DOI's new records into its earliest instant; emit month deltas."""
-    seen_before = state.exists
-    old = None
-    if seen_before:
-        micros, has_instant = state.get
-        old = int(micros) if has_instant else None
-    new = old
-    for pdf in batches:
-        valid = pdf["micros"].dropna()
-        if len(valid):
-            m = int(valid.min())
-            new = m if new is None else min(new, m)
-    state.update((new if new is not None else 0, new is not None))
-    if seen_before and _month_of(old) == _month_of(new):
-        return
-    rows = [(*_month_of(new), 1)]
-    if seen_before:
-        rows.append((*_month_of(old), -1))
-    yield pd.DataFrame(rows, columns=["created_year", "created_month", "delta"]).astype(
-        {"created_year": "Int32", "created_month": "Int32", "delta": "int64"}
-    )
-
 
-def month_deltas(responses_stream: DataFrame) -> DataFrame:
-    """Streaming DataFrame of per-month deltas from a stream of responses."""
-    records = flatten_responses(responses_stream).select(
-        "doi", F.unix_micros(parse_instant("createdDate")).alias("micros")
-    )
-    return records.groupBy("doi").applyInPandasWithState(
-        _earliest_instant, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+def earliest_instants(responses_stream: DataFrame) -> DataFrame:
+    """Streaming per-DOI earliest valid instant (null while none is valid)."""
+    return (
+        flatten_responses(responses_stream)
+        .groupBy("doi")
+        .agg(F.min(parse_instant("createdDate")).alias("created_at"))
     )
 
 
-def _log_batch(deltas_path: str):
+def _log_batch(log_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.groupBy("created_year", "created_month")
-            .agg(F.sum("delta").alias("delta"))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{deltas_path}/batch_id={batch_id}")
-        )
+        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
     return write
 
@@ -106,17 +62,17 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger:
           available_now: bool = True) -> StreamingQuery:
     """Start the job over Parquet response files arriving in ``source_dir``.
 
-    ``out_dir`` holds the streaming checkpoint and the delta log; restarting
-    with the same ``out_dir`` resumes where the last run stopped.
+    ``out_dir`` holds the streaming checkpoint and the log; restarting with
+    the same ``out_dir`` resumes where the last run stopped.
     """
     reader = spark.readStream.schema(RESPONSES_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     writer = (
-        month_deltas(reader.parquet(source_dir))
+        earliest_instants(reader.parquet(source_dir))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(_log_batch(f"{out_dir}/deltas"))
+        .foreachBatch(_log_batch(f"{out_dir}/log"))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -125,10 +81,12 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger:
 
 def current_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Works per month as of the last completed micro-batch."""
-    deltas = spark.read.schema(DELTA_SCHEMA + ", batch_id long").parquet(f"{out_dir}/deltas")
+    log = spark.read.schema(LOG_SCHEMA + ", batch_id long").parquet(f"{out_dir}/log")
+    per_doi = log.groupBy("doi").agg(F.min("created_at").alias("created_at"))
     return (
-        deltas.groupBy("created_year", "created_month")
-        .agg(F.sum("delta").alias("total_articles"))
-        .where(F.col("total_articles") > 0)
+        per_doi.groupBy(
+            utc_year("created_at").alias("created_year"), utc_month("created_at").alias("created_month")
+        )
+        .agg(F.count(F.lit(1)).alias("total_articles"))
         .orderBy(F.col("created_year").asc_nulls_first(), F.col("created_month").asc_nulls_first())
     )
