@@ -21,11 +21,6 @@ def is_usable_doi(doi: Column | str) -> Column:
     return d.isNotNull() & (F.trim(d) != "")
 
 
-def usable_dois(refs_doi: Column | str) -> Column:
-    """Keep the usable entries of an array of cited DOI texts (null array stays null)."""
-    return F.filter(_c(refs_doi), lambda d: d.isNotNull() & (F.trim(d) != ""))
-
-
 # Leading and trailing characters with the Unicode White_Space property.
 _EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 

@@ -109,12 +109,3 @@ def disambiguate(records: DataFrame) -> DataFrame:
     return resolved.select(
         "doi", "position", "full_name", "orcid", person.alias("person_id"), method.alias("method")
     )
-
-
-def person_summary(resolved: DataFrame) -> DataFrame:
-    """One row per resolved person: entries, distinct works and name spellings."""
-    return resolved.groupBy("person_id").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_distinct("doi").alias("works"),
-        F.sort_array(F.collect_set("full_name")).alias("names"),
-    )
