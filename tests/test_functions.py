@@ -59,7 +59,7 @@ def test_person_keys(spark):
 
 
 def test_name_normal_form_merges_unicode_and_spacing(spark):
-    decomposed = "JoséRuiz"
+    decomposed = "Jose\u0301Ruiz"
     df = spark.createDataFrame([("JoséRuiz",), (decomposed,), ("JOSÉ Ruiz",), ("José\tRuiz",)], "k string")
     assert {r[0] for r in df.select(name_normal_form("k")).collect()} == {"joséruiz"}
 
