@@ -7,21 +7,24 @@ cited DOI shared by a third of all works would emit a third of all works
 squared.
 
 Prefix filtering avoids that and stays exact. Order tokens globally from rare
-to frequent. If two sets share ``t`` tokens, they share at least one token
-outside each set's ``t - 1`` most frequent tokens (pigeonhole). So candidate
-pairs come from a self-join on the *prefix* tokens only -- every token of a
-set except its ``t - 1`` most frequent -- and the hot tokens, which sit at the
-frequent end of nearly every set, never drive candidate generation.
-Candidates are then verified exactly, cheaply: a shared token lies in both
-prefixes (counted while generating candidates), or in one set's suffix --
-only ``t - 1`` tokens per set -- so verification looks up at most
-``2 (t - 1)`` tokens per candidate instead of whole sets.
-
-The ``t - 1`` most frequent tokens of each set are found with ``t - 1``
-rounds of a grouped ``max`` (partially aggregated) and an anti-join, so no
-set is ever gathered into a single task. The memberships and each round are
-checkpointed: they feed several joins, and the rounds would otherwise nest
-their plans inside one another.
+to frequent and drop each set's ``t - j`` most frequent tokens; what is left
+is its *prefix*. If two sets share ``t`` tokens, their ``j`` rarest shared
+tokens lie in both prefixes (pigeonhole). So candidate pairs come from a
+self-join on prefix tokens, kept when they share ``j`` of them, and the hot
+tokens, which sit at the frequent end of nearly every set, never drive
+candidate generation. ``j`` is 2 when ``t >= 3`` (most accidental pairs share
+a single rare token and are dropped before verification) and 1 otherwise.
+
+Candidates are verified exactly, cheaply: a shared token lies in both
+prefixes (counted while generating candidates) or in one set's suffix, which
+holds only ``t - j`` tokens, so verification looks up at most ``2 (t - j)``
+tokens per candidate instead of whole sets.
+
+Sets and tokens are mapped to long ids once (materialised), so every pair
+shuffle carries 8-byte keys instead of DOI strings. The most frequent tokens
+of each set are found with rounds of a grouped ``max`` (partially aggregated)
+and an anti-join, so no set is ever gathered into a single task; each round
+is checkpointed so the rounds do not nest their plans inside one another.
 """
 
 from __future__ import annotations
@@ -32,12 +35,11 @@ from pyspark.sql import functions as F
 from ..checkpoints import ensure_checkpoint_dir
 
 
-def _prefix_memberships(m: DataFrame, t: int) -> DataFrame:
-    """Memberships minus each set's ``t - 1`` most frequent tokens."""
+def _drop_most_frequent(m: DataFrame, k: int) -> DataFrame:
+    """Memberships minus each set's ``k`` most frequent tokens (ties by token id)."""
     freq = m.groupBy("token").agg(F.count(F.lit(1)).alias("tf"))
-    ranked = m.join(freq, "token")
-    rest = ranked
-    for _ in range(t - 1):
+    rest = m.join(freq, "token")
+    for _ in range(k):
         top = rest.groupBy("set_id").agg(F.max(F.struct("tf", "token")).alias("top")).select(
             "set_id", F.col("top.token").alias("token")
         )
@@ -45,20 +47,38 @@ def _prefix_memberships(m: DataFrame, t: int) -> DataFrame:
     return rest.select("set_id", "token")
 
 
+def _dense_ids(values: DataFrame, name: str, id_name: str) -> DataFrame:
+    """Distinct values with a unique long id each, materialised so ids are stable."""
+    return values.select(name).distinct().withColumn(id_name, F.monotonically_increasing_id()).checkpoint(
+        eager=True
+    )
+
+
 def overlap_pairs(memberships: DataFrame, min_overlap: int) -> DataFrame:
     """Pairs ``(set_a < set_b)`` whose token sets share at least ``min_overlap`` tokens.
 
-    ``memberships`` has columns ``set_id`` and ``token`` (both non-null; duplicates
-    are removed here). Returns ``set_a``, ``set_b``, ``overlap``.
+    ``memberships`` has columns ``set_id`` and ``token`` (both non-null;
+    duplicates are removed here). Returns ``set_a``, ``set_b``, ``overlap``.
     """
-    if min_overlap < 1:
+    t = min_overlap
+    if t < 1:
         raise ValueError("min_overlap must be at least 1")
     ensure_checkpoint_dir(memberships.sparkSession)
-    m = memberships.select("set_id", "token").distinct()
-    sizes = m.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_overlap)
-    m = m.join(sizes.select("set_id"), "set_id", "left_semi").checkpoint(eager=True)
+    distinct = memberships.select("set_id", "token").distinct()
+    sizes = distinct.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= t)
+    kept = distinct.join(sizes.select("set_id"), "set_id", "left_semi")
 
-    prefix = _prefix_memberships(m, min_overlap)
+    set_ids = _dense_ids(kept, "set_id", "sid")
+    token_ids = _dense_ids(kept, "token", "tid")
+    m = (
+        kept.join(set_ids, "set_id")
+        .join(token_ids, "token")
+        .select(F.col("sid").alias("set_id"), F.col("tid").alias("token"))
+        .checkpoint(eager=True)
+    )
+
+    shared_in_prefix = 1 if t <= 2 else 2
+    prefix = _drop_most_frequent(m, t - shared_in_prefix)
     suffix = m.join(prefix, ["set_id", "token"], "left_anti")
 
     def side(df: DataFrame, name: str) -> DataFrame:
@@ -69,25 +89,34 @@ def overlap_pairs(memberships: DataFrame, min_overlap: int) -> DataFrame:
         .where(F.col("set_a") < F.col("set_b"))
         .groupBy("set_a", "set_b")
         .agg(F.count(F.lit(1)).alias("pp"))
+        .where(F.col("pp") >= shared_in_prefix)
         .checkpoint(eager=True)
     )
-    pairs = both_prefixes.select("set_a", "set_b")
+    candidates = both_prefixes.select("set_a", "set_b")
     suffix_a_in_b = (
-        pairs.join(side(suffix, "set_a"), "set_a")
+        candidates.join(side(suffix, "set_a"), "set_a")
         .join(side(m, "set_b"), ["set_b", "token"], "left_semi")
         .groupBy("set_a", "set_b")
         .agg(F.count(F.lit(1)).alias("sa"))
     )
     suffix_b_in_prefix_a = (
-        pairs.join(side(suffix, "set_b"), "set_b")
+        candidates.join(side(suffix, "set_b"), "set_b")
         .join(side(prefix, "set_a"), ["set_a", "token"], "left_semi")
         .groupBy("set_a", "set_b")
         .agg(F.count(F.lit(1)).alias("sb"))
     )
     overlap = F.col("pp") + F.coalesce("sa", F.lit(0)) + F.coalesce("sb", F.lit(0))
-    return (
+    found = (
         both_prefixes.join(suffix_a_in_b, ["set_a", "set_b"], "left")
         .join(suffix_b_in_prefix_a, ["set_a", "set_b"], "left")
         .select("set_a", "set_b", overlap.alias("overlap"))
-        .where(F.col("overlap") >= min_overlap)
+        .where(F.col("overlap") >= t)
+    )
+    names_a = set_ids.select(F.col("sid").alias("set_a"), F.col("set_id").alias("name_a"))
+    names_b = set_ids.select(F.col("sid").alias("set_b"), F.col("set_id").alias("name_b"))
+    named = found.join(names_a, "set_a").join(names_b, "set_b")
+    return named.select(
+        F.least("name_a", "name_b").alias("set_a"),
+        F.greatest("name_a", "name_b").alias("set_b"),
+        "overlap",
     )
