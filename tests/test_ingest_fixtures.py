@@ -208,3 +208,21 @@ def test_upsert_replaces_only_delivered_dois(spark):
     kept = works_df(spark, [work("d1", "new"), work("d3", "added")])
     got = sorted((r.doi or "", r.groupTitle) for r in upsert(store, kept).collect())
     assert got == [("", "nameless"), ("d1", "new"), ("d2", "keep"), ("d3", "added")]
+
+
+def test_second_run_reuses_the_store(spark, scratch_dir):
+    df = works_df(spark, [
+        work("w1", "Ecology", "2021-03-05T12:00:00Z", [person("Ada", "Moss")], [ref("r1")]),
+        work("w2", "Botany", "2021-04-05T12:00:00Z", [person("Bo", "Reed")], [ref("r1"), ref("r2")]),
+    ])
+    out = os.path.join(scratch_dir, "out")
+    first = {r.output: r.rows for r in run_reports(spark, lambda: df, out).collect()}
+
+    def must_not_build():
+        raise AssertionError("the completed store should have been reused")
+
+    second = {r.output: r.rows for r in run_reports(spark, must_not_build, out).collect()}
+    assert first == second
+    fresh = {r.output: r.rows for r in run_reports(spark, lambda: works_df(spark, [work("w9", "Zoology")]),
+                                                      out, refresh=True).collect()}
+    assert fresh["research_group"] == 1 and fresh["person_most_references"] == 0
