@@ -51,6 +51,14 @@ def work_authors(records: DataFrame) -> DataFrame:
     )
 
 
+def author_name_keys(records: DataFrame, fallback: bool) -> DataFrame:
+    """Per author element: doi, 1-based position and the person key (personal or fallback)."""
+    fields = ("given", "family", "name") if fallback else ("given", "family")
+    a = explode_authors(records, fields, with_position=True)
+    key = fallback_key("given", "family", "name") if fallback else personal_key("given", "family")
+    return a.select("doi", "position", key.alias("full_name"))
+
+
 def record_person_keys(records: DataFrame, keep: tuple[str, ...] = ("doi",)) -> DataFrame:
     """(record columns, full_name) per author element, by personal key, 'unknown' kept."""
     a = explode_authors(records, ("given", "family"), keep)

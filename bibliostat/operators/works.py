@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_instant, utc_year, utc_month
 from ..functions.dois import is_usable_doi
+from ..sources.schema import WORKS_COLUMNS
 
 
 def created_month(records: DataFrame) -> DataFrame:
@@ -32,6 +33,21 @@ def created_month(records: DataFrame) -> DataFrame:
     )
 
 
+def dedup_works(records: DataFrame) -> DataFrame:
+    """One record per DOI (null DOIs pooled): the one with the earliest valid instant.
+
+    Records without a valid date lose to dated ones; remaining ties are broken
+    by the other columns in store order, so the choice is deterministic. The
+    choice is a ``min`` over a struct, aggregated map-side, so a DOI fetched
+    many times keeps one candidate row per partition in the shuffle.
+    """
+    at = parse_instant("createdDate")
+    payload = [c for c in WORKS_COLUMNS if c != "doi"]
+    key = F.struct(at.isNull().alias("_undated"), at.alias("_at"), *[F.col(c) for c in payload])
+    best = records.groupBy("doi").agg(F.min(key).alias("_best"))
+    return best.select("doi", *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*WORKS_COLUMNS)
+
+
 def work_instants(records: DataFrame) -> DataFrame:
     """One row per DOI (nulls pooled): the earliest valid creation instant, or null.
 

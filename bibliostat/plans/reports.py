@@ -22,6 +22,15 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Works
 
 
+def works_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The works records: every response flattened into the nine store columns."""
+    return _records(spark, tables_dir)
+
+
+def works_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return works.dedup_works(_records(spark, tables_dir))
+
+
 def works_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return works.works_per_month(_records(spark, tables_dir))
 
@@ -77,6 +86,14 @@ def link_content_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 # People
 
 
+def author_name_personal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.author_name_keys(_records(spark, tables_dir), fallback=False)
+
+
+def author_name_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.author_name_keys(_records(spark, tables_dir), fallback=True)
+
+
 def work_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.work_authors(_records(spark, tables_dir))
 

@@ -22,16 +22,19 @@ from .schema import API_RESPONSE, STORED_RESPONSE
 from .tables import flatten_responses
 
 
-def read_response_json(spark: SparkSession, paths: str | Iterable[str], mode: str = "PERMISSIVE") -> DataFrame:
-    """Response envelopes in API spelling, one row per response document."""
+def read_response_json(spark: SparkSession, paths: str | Iterable[str], mode: str = "PERMISSIVE",
+                       recursive: bool = False) -> DataFrame:
+    """Response envelopes in API spelling, one row per response document.
+
+    ``recursive`` reads every file below the given folders (no partition
+    discovery from folder names).
+    """
     if isinstance(paths, str):
         paths = [paths]
-    return (
-        spark.read.schema(API_RESPONSE)
-        .option("multiLine", True)
-        .option("mode", mode)
-        .json(list(paths))
-    )
+    reader = spark.read.schema(API_RESPONSE).option("multiLine", True).option("mode", mode)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    return reader.json(list(paths))
 
 
 def to_stored_spelling(envelopes: DataFrame) -> DataFrame:
@@ -48,6 +51,7 @@ def to_stored_spelling(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def scan_works_json(spark: SparkSession, paths: str | Iterable[str], mode: str = "PERMISSIVE") -> DataFrame:
+def scan_works_json(spark: SparkSession, paths: str | Iterable[str], mode: str = "PERMISSIVE",
+                    recursive: bool = False) -> DataFrame:
     """Works records (the nine store columns) from response JSON files."""
-    return flatten_responses(to_stored_spelling(read_response_json(spark, paths, mode)))
+    return flatten_responses(to_stored_spelling(read_response_json(spark, paths, mode, recursive)))

@@ -39,6 +39,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
