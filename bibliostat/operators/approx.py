@@ -66,13 +66,14 @@ def approx_references_per_work_quantiles(records: DataFrame, accuracy: int = QUA
 def approx_top_cited(records: DataFrame, share: float = 0.001) -> DataFrame:
     """Cited DOIs making up at least ``share`` of all usable references.
 
-    Occurrence counts come from a grouped count with map-side combining (exact,
-    which is within any allowed error); the total is a single scalar, read on
-    the driver, that becomes the threshold literal.
+    The total number of usable references is a scan-only aggregate of array
+    sizes (no unnesting, no shuffle), read on the driver as one number and
+    turned into the threshold literal. Occurrence counts per DOI come from a
+    grouped count with map-side combining -- exact, which is within any
+    allowed error.
     """
-    refs = records.select(F.explode(F.col("reference.doi")).alias("cited_doi")).where(
-        F.col("cited_doi").isNotNull() & (F.trim("cited_doi") != "")
-    )
+    usable = F.filter(F.col("reference.doi"), lambda d: d.isNotNull() & (F.trim(d) != ""))
+    total = records.agg(F.sum(F.greatest(F.coalesce(F.size(usable), F.lit(0)), F.lit(0)))).first()[0] or 0
+    refs = records.select(F.explode(usable).alias("cited_doi"))
     counts = refs.groupBy("cited_doi").agg(F.count(F.lit(1)).alias("occurrences"))
-    total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return counts.where(F.col("occurrences") >= F.lit(share * total))
