@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_instant, utc_month, utc_year
 from ..functions.names import UNKNOWN, fallback_key, is_collective, personal_key
 
-AUTHOR_LEAVES = ("given", "family", "name", "orcid", "sequence", "authenticated_orcid")
-
-
 def _zipped_authors(fields: tuple[str, ...]) -> Column:
     return F.arrays_zip(*[F.col(f"author.{f}").alias(f) for f in fields])
 
