@@ -3,10 +3,10 @@
 People are personal keys (``unknown`` excluded) authoring non-null DOIs.
 Co-author pairs are by definition every pair of people on a work, so a work
 with 1,500 authors contributes about 1.1 million pairs; they come from a
-self-join of (person, doi) on the DOI, which adaptive execution splits when
-one work's partition is much larger than the rest. Degrees and components
-avoid materialising pairs: components propagate labels over the bipartite
-person-work graph instead.
+self-join of (person, work) on the work, on long ids rather than names and
+DOIs, which adaptive execution splits when one work's partition is much
+larger than the rest. Degrees count each person's pairs. Components never
+materialise pairs: they propagate labels over the bipartite person-work graph.
 """
 
 from __future__ import annotations
@@ -14,36 +14,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..checkpoints import ensure_checkpoint_dir
 from .graph import connected_components
 from .people import person_works
 
 
-def coauthor_pairs(records: DataFrame) -> DataFrame:
-    """Unordered pairs of people with the number of DOIs they share."""
+def _id_pairs(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(people with ids, person-work memberships on ids, pairs of person ids with shared works).
+
+    People and works get long ids once (materialised, so they are stable), and
+    the per-work self-join and the pair count shuffle 8-byte keys instead of
+    names and DOIs.
+    """
+    ensure_checkpoint_dir(records.sparkSession)
     pw = person_works(records)
-    a = pw.select(F.col("full_name").alias("person_a"), "doi")
-    b = pw.select(F.col("full_name").alias("person_b"), "doi")
-    return (
-        a.join(b, "doi")
-        .where(F.col("person_a") < F.col("person_b"))
-        .groupBy("person_a", "person_b")
+    people = pw.select("full_name").distinct().withColumn("pid", F.monotonically_increasing_id())
+    people = people.checkpoint(eager=True)
+    works = pw.select("doi").distinct().withColumn("wid", F.monotonically_increasing_id())
+    memberships = pw.join(people, "full_name").join(works, "doi").select("pid", "wid").checkpoint(eager=True)
+    a = memberships.select(F.col("pid").alias("pa"), "wid")
+    b = memberships.select(F.col("pid").alias("pb"), "wid")
+    pairs = (
+        a.join(b, "wid")
+        .where(F.col("pa") < F.col("pb"))
+        .groupBy("pa", "pb")
         .agg(F.count(F.lit(1)).alias("works"))
     )
+    return people, memberships, pairs
+
+
+def coauthor_pairs(records: DataFrame) -> DataFrame:
+    """Unordered pairs of people with the number of DOIs they share."""
+    people, _, pairs = _id_pairs(records)
+    na = people.select(F.col("pid").alias("pa"), F.col("full_name").alias("name_a"))
+    nb = people.select(F.col("pid").alias("pb"), F.col("full_name").alias("name_b"))
+    return pairs.join(na, "pa").join(nb, "pb").select(
+        F.least("name_a", "name_b").alias("person_a"),
+        F.greatest("name_a", "name_b").alias("person_b"),
+        "works",
+    )
 
 
 def coauthor_degree(records: DataFrame) -> DataFrame:
     """Per person: DOIs authored and distinct co-authors (0 when alone)."""
-    pw = person_works(records)
-    works = pw.groupBy("full_name").agg(F.count(F.lit(1)).alias("works"))
-    pairs = coauthor_pairs(records)
+    people, memberships, pairs = _id_pairs(records)
+    works = memberships.groupBy("pid").agg(F.count(F.lit(1)).alias("works"))
     partners = (
-        pairs.select(F.col("person_a").alias("full_name"))
-        .unionAll(pairs.select(F.col("person_b").alias("full_name")))
-        .groupBy("full_name")
+        pairs.select(F.col("pa").alias("pid"))
+        .unionAll(pairs.select(F.col("pb").alias("pid")))
+        .groupBy("pid")
         .agg(F.count(F.lit(1)).alias("coauthors"))
     )
-    return works.join(partners, "full_name", "left").select(
-        "full_name", "works", F.coalesce("coauthors", F.lit(0)).cast("long").alias("coauthors")
+    return (
+        works.join(partners, "pid", "left")
+        .join(people, "pid")
+        .select("full_name", "works", F.coalesce("coauthors", F.lit(0)).cast("long").alias("coauthors"))
     )
 
 
