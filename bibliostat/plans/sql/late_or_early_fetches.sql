@@ -11,4 +11,6 @@ WITH p AS (
     CAST(epoch_us(fetched_at) - epoch_us(created_at) AS DOUBLE) / 86400000000.0 AS lag_days
   FROM p WHERE created_at IS NOT NULL
 )
-SELECT * FROM l WHERE lag_days < 0 OR lag_days > 365
+SELECT file_name, doi, make_timestamp(epoch_us(created_at)) AS created_at,
+  make_timestamp(epoch_us(fetched_at)) AS fetched_at, lag_days
+FROM l WHERE lag_days < 0 OR lag_days > 365
