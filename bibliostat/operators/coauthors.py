@@ -73,9 +73,30 @@ def coauthor_degree(records: DataFrame) -> DataFrame:
 
 
 def coauthor_components(records: DataFrame) -> DataFrame:
-    """Each person's component (labelled by its smallest name) and its size."""
+    """Each person's component (labelled by its smallest name) and its size.
+
+    People get long ids in name order (a global sort, then increasing ids,
+    which follow the sorted partitions), so labels propagate as 8-byte values
+    and the smallest id of a component is its smallest name.
+    """
+    ensure_checkpoint_dir(records.sparkSession)
     pw = person_works(records)
-    people = pw.select(F.col("full_name").alias("id")).distinct()
-    comp = connected_components(people, pw.select(F.col("full_name").alias("id"), F.col("doi").alias("group")))
+    people = (
+        pw.select("full_name").distinct().orderBy("full_name")
+        .withColumn("pid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    works = pw.select("doi").distinct().withColumn("wid", F.monotonically_increasing_id())
+    memberships = pw.join(people, "full_name").join(works, "doi").select(
+        F.col("pid").alias("id"), F.col("wid").alias("group")
+    )
+    comp = connected_components(people.select(F.col("pid").alias("id")), memberships)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select(F.col("id").alias("full_name"), "component", "size")
+    names = people.select(F.col("pid").alias("id"), "full_name")
+    labels = people.select(F.col("pid").alias("component"), F.col("full_name").alias("component_name"))
+    return (
+        comp.join(sizes, "component")
+        .join(names, "id")
+        .join(labels, "component")
+        .select("full_name", F.col("component_name").alias("component"), "size")
+    )

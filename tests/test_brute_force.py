@@ -150,9 +150,11 @@ def test_citation_pagerank_matches_power_iteration(spark, small_dir):
     assert max(abs(got[d] - r[idx[d]]) / r[idx[d]] for d in nodes) < 1e-6
 
 
-def test_coauthor_components_match_union_find(spark, small_dir):
-    got = {r.full_name: (r.component, r.size) for r in reports.coauthor_components(spark, small_dir).collect()}
-    pw = person_works(read_records(spark, small_dir)).collect()
+@pytest.mark.parametrize("scale", ["small_dir", "mid_dir"])
+def test_coauthor_components_match_union_find(spark, request, scale):
+    tables = request.getfixturevalue(scale)
+    got = {r.full_name: (r.component, r.size) for r in reports.coauthor_components(spark, tables).collect()}
+    pw = person_works(read_records(spark, tables)).collect()
     parent: dict[str, str] = {}
 
     def find(x):
