@@ -25,11 +25,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     rank held by nodes without out-edges, until no rank changes by more than
     ``rel_tol`` relative to itself. Each round is one Spark job whose only
     result on the driver is (largest relative change, dangling mass).
+    Returns ``id`` and ``rank``.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
-        return nodes.select(F.col("id").alias("doi"), F.lit(None).cast("double").alias("rank")).limit(0)
+        return nodes.select("id", F.lit(None).cast("double").alias("rank")).limit(0)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("o"))
     links = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("o")).alias("w"))
     links = links.checkpoint(eager=True)
@@ -62,7 +63,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         dangling_mass = stats["mass"] or 0.0
         if (stats["change"] or 0.0) < rel_tol:
             break
-    return ranks.select(F.col("id").alias("doi"), F.col("r").alias("rank"))
+    return ranks.select("id", F.col("r").alias("rank"))
 
 
 def connected_components(vertices: DataFrame, memberships: DataFrame, max_iter: int = 200) -> DataFrame:

@@ -9,9 +9,8 @@ themselves take DataFrames and can be reused on any works table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import approx, citations, coauthors, graph, people, quality, references, works
+from ..operators import approx, citations, coauthors, people, quality, references, works
 from ..sources.tables import read_records, read_responses
 
 
@@ -197,12 +196,7 @@ def author_h_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def citation_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = _records(spark, tables_dir)
-    nodes = citations.corpus_dois(records).select(F.col("doi").alias("id"))
-    edges = citations.in_corpus_citations(records).where(
-        F.col("citing_doi").isNotNull() & (F.col("citing_doi") != F.col("cited_doi"))
-    ).select(F.col("citing_doi").alias("src"), F.col("cited_doi").alias("dst"))
-    return graph.pagerank(nodes, edges, damping=0.85)
+    return citations.citation_pagerank(_records(spark, tables_dir), damping=0.85)
 
 
 # Co-authorship
