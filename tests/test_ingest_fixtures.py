@@ -226,3 +226,19 @@ def test_second_run_reuses_the_store(spark, scratch_dir):
     fresh = {r.output: r.rows for r in run_reports(spark, lambda: works_df(spark, [work("w9", "Zoology")]),
                                                       out, refresh=True).collect()}
     assert fresh["research_group"] == 1 and fresh["person_most_references"] == 0
+
+
+def test_load_or_build_from_json(spark, scratch_dir):
+    from bibliostat.sources.store import load_or_build_from_json
+
+    folder = os.path.join(scratch_dir, "responses")
+    _write(folder, "a.json", json.dumps(FULL_ENVELOPE))
+    _write(folder, "b.json", json.dumps([FULL_ENVELOPE, FULL_ENVELOPE]))
+    store = os.path.join(scratch_dir, "store")
+    works_df, built = load_or_build_from_json(spark, store, folder)
+    assert built and works_df.count() == 3
+    _write(folder, "c.json", json.dumps(FULL_ENVELOPE))
+    again, built = load_or_build_from_json(spark, store, folder)
+    assert not built and again.count() == 3
+    fresh, built = load_or_build_from_json(spark, store, folder, refresh=True)
+    assert built and fresh.count() == 4
