@@ -17,7 +17,7 @@ CHECKPOINT_EVERY = 5
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             rel_tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
+             rel_tol: float = 1e-8, max_iter: int = 1000) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (distinct, both
@@ -25,7 +25,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     rank held by nodes without out-edges, until no rank changes by more than
     ``rel_tol`` relative to itself. Each round is one Spark job whose only
     result on the driver is (largest relative change, dangling mass).
-    Returns ``id`` and ``rank``.
+    Returns ``id`` and ``rank``. Raises ``RuntimeError`` if ``max_iter`` rounds
+    don't reach the tolerance.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     n = nodes.count()
@@ -40,6 +41,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         .checkpoint(eager=True)
     )
     dangling_mass = ranks.where("dangling").agg(F.sum("r")).first()[0] or 0.0
+    held: list[DataFrame] = []
     for i in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
         contrib = (
@@ -53,43 +55,77 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
             F.col("r").alias("old"),
             (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r"),
         )
-        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.cache()
+        cut = i % CHECKPOINT_EVERY == 0
+        new = new.checkpoint(eager=True) if cut else new.cache()
         stats = new.agg(
             F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)).alias("mass"),
         ).first()
-        ranks.unpersist()
         ranks = new.select("id", "dangling", "r")
         dangling_mass = stats["mass"] or 0.0
-        if (stats["change"] or 0.0) < rel_tol:
-            break
-    return ranks.select("id", F.col("r").alias("rank"))
+        done = (stats["change"] or 0.0) < rel_tol
+        if done and not cut:
+            ranks = ranks.checkpoint(eager=True)
+        if done or cut:
+            while held:
+                held.pop().unpersist()
+        if not cut:
+            new.unpersist() if done else held.append(new)
+        if done:
+            return ranks.select("id", F.col("r").alias("rank"))
+    raise RuntimeError(f"PageRank has not converged to {rel_tol} in {max_iter} rounds")
 
 
-def connected_components(vertices: DataFrame, memberships: DataFrame, max_iter: int = 200) -> DataFrame:
-    """Components of people linked through shared groups (here: works).
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Number of edges and two order-free sums over them: equal for equal edge sets."""
+    h = F.xxhash64("src", "dst")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(h.bitwiseAND(F.lit((1 << 31) - 1))),
+                           F.sum(F.shiftrightunsigned(h, 33))).first())
+
 
-    ``vertices`` has ``id``; ``memberships`` has ``id`` and ``group`` (a person
-    authoring a DOI). Rather than materialising every pair of co-authors, the
-    graph stays bipartite: each round, every group takes the smallest label of
-    its members and every member the smallest label of its groups. Labels
-    start as the ids themselves, so each component ends labelled by its
-    smallest id. Returns ``id``, ``component``.
+def link_components(edges: DataFrame) -> DataFrame:
+    """Smallest reachable id of every linked node: ``id``, ``component``.
+
+    ``edges`` has long columns ``src`` and ``dst``; direction, repeats, loops and
+    nulls don't matter. Two kinds of step alternate until the edges stay the same:
+    every node passes its larger neighbours on to the smallest node it knows, then
+    its smaller ones. Paths shrink by a factor each time, so a chain of n nodes
+    takes about log n rounds, and there is no round limit. The number of edges
+    never grows. A node with very many neighbours is only aggregated and joined,
+    never gathered. Nodes without an edge to another node are not returned.
     """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    m = memberships.select("id", "group").distinct().checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for i in range(1, max_iter + 1):
-        group_label = m.join(labels, "id").groupBy("group").agg(F.min("label").alias("gl"))
-        proposed = m.join(group_label, "group").groupBy("id").agg(F.min("gl").alias("pl"))
-        new = (
-            labels.join(proposed, "id", "left")
-            .select("id", "label", F.least("label", F.coalesce("pl", "label")).alias("new_label"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    big, small = F.greatest("src", "dst"), F.least("src", "dst")
+    links = edges.where(F.col("src") != F.col("dst")).select(big.alias("src"), small.alias("dst")).distinct()
+    links = links.checkpoint(eager=True)
+    digest = _edge_digest(links)
+    while digest[0]:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
+        large = both.where(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+        least = large.groupBy("src").agg(F.min("dst").alias("m"))
+        passed = large.join(least, "src")
+        links = (
+            passed.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+            .unionByName(passed.select("src", F.col("m").alias("dst")))
+            .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
         )
-        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels.unpersist()
-        labels = new.select("id", F.col("new_label").alias("label"))
-        if changed == 0:
+        before, digest = digest, _edge_digest(links)
+        if before == digest:
             break
-    return labels.select("id", F.col("label").alias("component"))
+    roots = links.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
+    return links.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(roots)
+
+
+def connected_components(vertices: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Components of people linked through shared groups (here: works).
+
+    ``vertices`` has a non-negative long ``id``; ``memberships`` has ``id`` and
+    ``group`` (a person authoring a DOI). Rather than materialising every pair of
+    co-authors, each group's members are linked to its smallest member. Each
+    component is labelled by its smallest id. Returns ``id``, ``component``.
+    """
+    m = memberships.select("id", "group").distinct()
+    first = m.groupBy("group").agg(F.min("id").alias("dst"))
+    linked = link_components(m.join(first, "group").select(F.col("id").alias("src"), "dst"))
+    return vertices.join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
