@@ -19,22 +19,30 @@ from bibliostat.llm.sharding import hashed_shard, reshard
 from bibliostat.sources.tables import read_table
 
 
+def without(docs: DataFrame, verdicts: DataFrame, rejected: str, label: str) -> DataFrame:
+    """``docs`` without the ids whose verdict meets the condition ``rejected``.
+
+    The verdicts are stored before they are filtered, so each text is judged once.
+    """
+    gone = stored(stored(verdicts, label).where(rejected).select("doc_id").distinct(), f"{label}-rejected")
+    return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    references = stored(language_references(measure(docs)), "language-references")
-    return judge(measure(docs), references).where("verdict.kept").select(docs.columns)
+    measured = stored(measure(docs.select("doc_id", "text", "lang")).select("doc_id", "measures"), "quality-measures")
+    return without(docs, judge(measured, language_references(measured)), "NOT verdict.kept", "quality")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
-    copies = stored(near_duplicates(docs).where("NOT kept").select("doc_id"), "near-copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_duplicates(docs), "NOT kept", "near-copies")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a considerable part of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.where("NOT contamination.contaminated").select(docs.columns)
+    found = find_contamination(docs.select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
+    return without(docs, found.select("doc_id", "contamination"), "contamination.contaminated", "contamination")
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
