@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A date, or a date-time with optional fraction and optional zone or offset.
 ISO_INSTANT_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 )
 
 # Canonical layout every accepted text is rewritten to before parsing.
@@ -30,15 +30,18 @@ def _as_column(c: Column | str) -> Column:
 def parse_instant(text: Column | str) -> Column:
     """Parse ISO 8601 text into a timestamp (an instant).
 
-    Accepts ``YYYY-MM-DD`` and ``YYYY-MM-DDTHH:MM:SS`` with an optional
-    fraction and an optional ``Z`` or ``±HH:MM`` offset. Text without a zone is
+    Accepts ``YYYY-MM-DD`` and ``YYYY-MM-DDTHH:MM``, with optional seconds, an optional
+    fraction of them, and an optional ``Z``, ``±HH:MM``, ``±HHMM`` or ``±HH``. Text without a zone is
     read as UTC. Anything else -- junk, impossible dates, empty text, null --
     gives null instead of an error, whatever the ANSI setting.
     """
     t = _as_column(text)
     with_time = F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00"))).otherwise(t)
-    has_zone = t.rlike(r"(Z|[+-]\d{2}:\d{2})$") & (F.length(t) > 10)
-    canonical = F.when(has_zone, with_time).otherwise(F.concat(with_time, F.lit("Z")))
+    timed = F.regexp_replace(with_time, r"^(.{10}T\d{2}:\d{2})(?!:)", "$1:00")
+    offset = F.regexp_replace(timed, r"(T.*[+-]\d{2})$", "$1:00")
+    offset = F.regexp_replace(offset, r"(T.*[+-]\d{2})(\d{2})$", "$1:$2")
+    has_zone = offset.rlike(r"T.*(Z|[+-]\d{2}:\d{2})$")
+    canonical = F.when(has_zone, offset).otherwise(F.concat(offset, F.lit("Z")))
     return F.when(
         t.rlike(ISO_INSTANT_PATTERN),
         F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)),

@@ -40,8 +40,8 @@ def record_doi_normal_form(doi: Column | str) -> Column:
     return F.lower(strip_space(doi))
 
 
-# A DOI in free text: '10.', four to nine digits, '/', then non-space characters.
-DOI_IN_TEXT_PATTERN = r"(?i)(10\.\d{4,9}/\S+)"
+# A DOI in free text: '10.', four to nine digits, '/', then characters that are not white space.
+DOI_IN_TEXT_PATTERN = r"(?i)(10\.\d{4,9}/\P{IsWhite_Space}+)"
 
 
 def extract_doi(text: Column | str) -> Column:

@@ -30,7 +30,7 @@ SMOOTHING = 0.2
 def _words(text_array):
     """Lower-cased word tokens from an array of texts (nulls skipped)."""
     joined = F.concat_ws(" ", F.filter(text_array, lambda t: t.isNotNull()))
-    return F.filter(F.split(F.lower(joined), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 2)
+    return F.filter(F.split(F.lower(joined), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _tag(prefix: str, words):

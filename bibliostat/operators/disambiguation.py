@@ -86,16 +86,16 @@ def disambiguate(records: DataFrame) -> DataFrame:
     unknown = evidence.where(F.col("orcid").isNull()).select("doi", "position", "block", "item")
     votes = (
         unknown.join(known, ["block", "item"])
-        .groupBy("doi", "position", "orcid")
+        .groupBy("doi", "position", "block", "orcid")
         .agg(F.count(F.lit(1)).alias("shared"))
     )
-    best = Window.partitionBy("doi", "position").orderBy(F.col("shared").desc(), F.col("orcid").asc())
+    best = Window.partitionBy("doi", "position", "block").orderBy(F.col("shared").desc(), F.col("orcid").asc())
     by_evidence = (
         votes.withColumn("r", F.row_number().over(best))
         .where(F.col("r") == 1)
-        .select("doi", "position", F.col("orcid").alias("evidence_orcid"))
+        .select("doi", "position", "block", F.col("orcid").alias("evidence_orcid"))
     )
-    resolved = entries.join(by_evidence, ["doi", "position"], "left").join(block_orcids, "block", "left")
+    resolved = entries.join(by_evidence, ["doi", "position", "block"], "left").join(block_orcids, "block", "left")
     single = F.when(F.col("n_orcids") == 1, F.col("only_orcid"))
     person = F.coalesce(
         F.col("orcid"), F.col("evidence_orcid"), single, F.concat(F.lit("name:"), F.col("block"))

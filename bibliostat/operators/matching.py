@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dois import extract_doi, is_usable_doi, record_doi_normal_form
 
-MIN_TITLE_LENGTH = 20
 # Score of a match by a DOI written in the citation text: above any description match.
 DOI_IN_TEXT_SCORE = 4
 
@@ -83,7 +82,7 @@ def match_references(records: DataFrame) -> DataFrame:
     Columns: doi (citing record), key, matched_doi, score (agreeing fields
     besides the title), matched_on.
     """
-    desc = reference_descriptions(records).where(F.length("title") >= MIN_TITLE_LENGTH)
+    desc = reference_descriptions(records).where(F.col("title") != "")
     corpus = records.where(F.col("doi").isNotNull()).select(F.col("doi").alias("matched_doi")).distinct()
     known = (
         desc.where(is_usable_doi("ref_doi"))

@@ -154,7 +154,7 @@ def top_groups_per_month(records: DataFrame, k: int = 3) -> DataFrame:
 
 def authors_per_work_histogram(records: DataFrame) -> DataFrame:
     """Number of records per author-array length (null elements count, null array is 0)."""
-    n = F.coalesce(F.size("author"), F.lit(0))
+    n = F.coalesce(F.size("author.given"), F.lit(0))
     n = F.when(n < 0, F.lit(0)).otherwise(n).cast("int")
     return records.groupBy(n.alias("authors")).agg(F.count(F.lit(1)).alias("records"))
 
@@ -165,7 +165,7 @@ def reference_doi_share_per_prefix(records: DataFrame) -> DataFrame:
     Works on array sizes, so no reference is ever exploded.
     """
     refs = F.col("reference.doi")
-    total = F.coalesce(F.size("reference"), F.lit(0))
+    total = F.coalesce(F.size(refs), F.lit(0))
     usable = F.coalesce(F.size(F.filter(refs, lambda d: is_usable_doi(d))), F.lit(0))
     return (
         records.groupBy("prefix")

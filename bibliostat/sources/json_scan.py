@@ -1,7 +1,7 @@
 """Typed scan of response JSON files into works records.
 
-Files hold one response each (or a JSON array of responses), pretty-printed or
-on one line, so they are read whole (``multiLine``). The schema is declared;
+Files hold one response each, a JSON array of responses, or one response per
+line. A response may be spread over lines, so files are read whole (``multiLine``). The schema is declared;
 undeclared keys are ignored, a number in a string field becomes text, and a
 field of the wrong shape or a truncated document becomes null in the default
 permissive mode. Each element of a top-level array is its own response.
@@ -34,7 +34,18 @@ def read_response_json(spark: SparkSession, paths: str | Iterable[str], mode: st
     reader = spark.read.schema(API_RESPONSE).option("multiLine", True).option("mode", mode)
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    return reader.json(list(paths))
+    return reader.json(list(paths)).unionByName(_further_lines(spark, list(paths), mode, recursive))
+
+
+def _further_lines(spark: SparkSession, paths: list[str], mode: str, recursive: bool) -> DataFrame:
+    """Responses after the first in files that hold one per line; reading a file whole stops at the first."""
+    texts = spark.read.option("recursiveFileLookup", recursive).text(paths, wholetext=True)
+    lines = texts.select(F.filter(F.split("value", r"\r?\n"), lambda x: ~x.rlike(r"^\s*$")).alias("lines"))
+    several = lines.where((F.size("lines") > 1) & F.forall(
+        "lines", lambda x: x.rlike(r"^\s*\{.*\}\s*$") & F.try_parse_json(x).isNotNull()))
+    options = {"mode": "FAILFAST" if mode.upper() == "FAILFAST" else "PERMISSIVE"}
+    line = several.select(F.explode(F.slice("lines", 2, F.size("lines") - 1)).alias("line"))
+    return line.select(F.from_json("line", API_RESPONSE, options).alias("r")).select("r.*")
 
 
 def to_stored_spelling(envelopes: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def test_dirty_files(spark, scratch_dir):
         "string.json": (json.dumps({"status": "ok", "message": "not a work"}), 1),
         "empty.json": ("", 0),
         "array.json": (json.dumps([FULL_ENVELOPE, FULL_ENVELOPE]), 2),
-        "lines.json": (text + "\n" + text + "\n", 1),
+        "lines.json": (text + "\n" + text + "\n", 2),
     }
     for name, (body, rows) in cases.items():
         folder = os.path.join(scratch_dir, name.split(".")[0])
