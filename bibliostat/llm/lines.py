@@ -31,9 +31,9 @@ def _cell(words: np.ndarray) -> np.ndarray:
     return (words >> U(44)).astype(np.int64)
 
 
-def word_cells(docs: DataFrame) -> np.ndarray:
-    """How often the words of each cell occur in the ``text`` column: a table of fixed
-    size, so it may be gathered and sent to all tasks."""
+def word_ranks(docs: DataFrame) -> np.ndarray:
+    """Each cell's rank by how often its words occur in the ``text`` column, rarest first: a
+    table of fixed size, so it may be gathered and sent to all tasks."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(CELLS, dtype=np.int64)
@@ -48,17 +48,21 @@ def word_cells(docs: DataFrame) -> np.ndarray:
     table = counts.toPandas()
     cells = np.zeros(CELLS, dtype=np.int64)
     cells[table["cell"]] = table["n"]
-    return cells
+    ranks = np.empty(CELLS, dtype=np.int64)
+    ranks[np.argsort(cells, kind="stable")] = np.arange(CELLS)
+    return ranks
 
 
-def line_sets(texts: list[str], rarity: np.ndarray | None = None) -> pd.DataFrame:
+def line_sets(texts: list[str], ranks: np.ndarray | None = None) -> pd.DataFrame:
     """One row per line of ``MIN_WORDS`` or more distinct words: ``text`` and ``line`` number, ``hash``
     of the word set, its size ``n``, the set itself (``words``), rarest first, and a
     ``sketch``: 64 bits of which every word flips one."""
     found = Words(texts)
     words, text, line = found.hash, found.text, found.lines()
-    rare = _cell(words) if rarity is None else rarity[_cell(words)]
-    order = np.lexsort((words, rare, line, text))
+    rank = _cell(words) if ranks is None else ranks[_cell(words)]
+    fresh_line = np.ones(len(words), dtype=np.int64)
+    fresh_line[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
+    order = np.lexsort((words, np.cumsum(fresh_line) * CELLS + rank))
     words, text, line = words[order], text[order], line[order]
     new_line = np.ones(len(words), dtype=bool)
     new_line[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
@@ -86,8 +90,8 @@ def prefix_length(n, similarity: float = SIMILARITY):
 LINE = "key long, id {id}, line int, hash long, n int, sketch long, prefix array<long>"
 
 
-def _lines(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(rarity)
+def _lines(docs: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,24 +109,25 @@ def _lines(docs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
 @F.pandas_udf(T.ArrayType(T.ArrayType(T.LongType())))
 def _wanted_sets(text: pd.Series, lines: pd.Series) -> pd.Series:
     """Sorted word sets of the wanted lines of each text, in the order asked for."""
-    found = []
-    for t, wanted in zip(text, lines):
-        rows = line_sets([t or ""])
-        sets = dict(zip(rows["line"], rows["words"]))
-        found.append([np.sort(sets[i]) for i in wanted])
-    return pd.Series(found)
-
-
-def _similar(pairs: DataFrame, places: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (``late``, ``early``: line hashes) that are similar."""
-    ids = pairs.select(F.explode(F.array("late", "early")).alias("hash")).distinct()
-    wanted = stored(places.join(ids, "hash").groupBy("key").agg(
-        F.collect_list("line").alias("lines"), F.collect_list("hash").alias("hashes")), "wanted-lines")
-    texts = docs.join(broadcast_if_small(wanted, 20_000), "key").dropDuplicates(["key"])
-    sets = stored(texts.select(F.explode(F.arrays_zip("hashes", _wanted_sets("text", "lines").alias("sets"))).alias("x")).select(
-        F.col("x.hashes").alias("hash"), F.col("x.sets").alias("words")), "line-sets")
-    both = pairs.join(sets.select(F.col("hash").alias("late"), F.col("words").alias("a")), "late").join(
-        sets.select(F.col("hash").alias("early"), F.col("words").alias("b")), "early")
+    wanted = []
+    for t, numbers in zip(text, lines):
+        split = t.split("\n")
+        wanted += [split[i] for i in numbers]
+    sets = [np.sort(w) for a, b in in_portions(wanted) for w in line_sets(wanted[a:b])["words"]]
+    ends = np.cumsum([len(numbers) for numbers in lines])
+    return pd.Series([sets[end - len(numbers):end] for end, numbers in zip(ends, lines)], dtype="object")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (``late``, ``early``: numbers of line sets) that are similar."""
+    ids = pairs.select(F.explode(F.array("late", "early")).alias("number")).distinct()
+    wanted = stored(sets.select("number", "key", "line").join(ids, "number").groupBy("key").agg(
+        F.collect_list(F.struct("line", "number")).alias("lines")), "wanted-lines")
+    texts = docs.select("key", "text").join(broadcast_if_small(wanted, 20_000), "key").dropDuplicates(["key"])
+    words = stored(texts.select(F.explode(F.arrays_zip("lines.number", _wanted_sets("text", "lines.line").alias("words"))).alias("x")).select(
+        F.col("x.number").alias("number"), F.col("x.words").alias("words")), "wanted-sets")
+    both = pairs.join(words.select(F.col("number").alias("late"), F.col("words").alias("a")), "late").join(
+        words.select(F.col("number").alias("early"), F.col("words").alias("b")), "early")
     common = F.size(F.array_intersect("a", "b"))
     return both.where(common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9).select("late", "early")
 
@@ -151,23 +156,29 @@ def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     key = text_key(id_col, text_col)
     texts = docs.select(key.alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     place = F.struct("id", "key", "line")
-    lines = stored(_lines(texts, word_cells(texts), similarity), "lines")
-    sets = stored(lines.groupBy("hash").agg(F.min(place).alias("place"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix")), "line-prefixes")
-    places = sets.select("hash", "place.key", "place.line")
-
-    words = sets.select("hash", "place", "n", "sketch", F.posexplode("prefix").alias("i", "word"))
-    centres = words.groupBy("word").agg(F.min(F.struct("place", "hash", "n", "i", "sketch")).alias("c"), F.count(F.lit(1)).alias("k")).where("k > 1")
-    shared = stored(words.join(centres.select("word", "c"), "word"), "shared-words")
-    # Most members of a group of variants resemble its earliest line, and need no other comparison.
-    first = stored(shared.where((F.col("hash") != F.col("c.hash")) & _close("", "c.", similarity))
-                   .select(F.col("hash").alias("late"), F.col("c.hash").alias("early")).distinct(), "first-line-pairs")
-    matched = stored(_similar(first, places, texts, similarity).select(F.col("late").alias("hash")).distinct(), "matched-lines")
-    open_ = shared.join(broadcast_if_small(matched), "hash", "left_anti").where(F.col("hash") != F.col("c.hash"))
-    earlier = shared.select("word", F.col("hash").alias("early"), *(F.col(c).alias(f"e_{c}") for c in ("place", "n", "i", "sketch")))
-    rest = open_.join(earlier, (open_["word"] == earlier["word"]) & (F.col("e_place") < F.col("place")) & _close("", "e_", similarity))
-    pairs = stored(rest.select(F.col("hash").alias("late"), "early").distinct().join(first, ["late", "early"], "left_anti"), "other-line-pairs")
-    more = _similar(pairs, places, texts, similarity).select(F.col("late").alias("hash"))
-    resembling = matched.unionByName(more).distinct().withColumn("similar", F.lit(True))
+    lines = stored(_lines(texts, word_ranks(texts), similarity), "lines")
+    # Sets are numbered by their first places, so a smaller number means an earlier line.
+    firsts = lines.groupBy("hash").agg(F.min(place).alias("place"), *(F.first(c).alias(c) for c in ("n", "sketch", "prefix")))
+    sets = stored(firsts.orderBy("place").select(
+        F.monotonically_increasing_id().alias("number"), "hash", "place.key", "place.line", "n", "sketch", "prefix"), "line-sets")
+
+    # Most members of a group of variants resemble its earliest line, and need no other comparison. They share
+    # several rare words, so the first half of the prefix finds them.
+    entry = ("number", "n", "i", "sketch")
+    rarest = sets.select("number", "n", "sketch", F.posexplode(F.slice("prefix", 1, F.ceil(F.size("prefix") / 2).cast("int"))).alias("i", "word"))
+    centres = rarest.groupBy("word").agg(F.min(F.struct(*entry)).alias("c"), F.count(F.lit(1)).alias("k")).where("k > 1")
+    first = stored(rarest.join(centres.select("word", "c"), "word").where((F.col("number") != F.col("c.number")) & _close("", "c.", similarity))
+                   .select(F.col("number").alias("late"), F.col("c.number").alias("early")).distinct(), "first-line-pairs")
+    matched = stored(_similar(first, sets, texts, similarity).select(F.col("late").alias("number")).distinct(), "matched-lines")
+
+    words = lambda rows: rows.select("number", "n", "sketch", F.posexplode("prefix").alias("i", "word"))
+    open_ = words(sets.join(broadcast_if_small(matched), "number", "left_anti"))
+    earlier = words(sets).select("word", *(F.col(c).alias(f"e_{c}") for c in entry))
+    rest = open_.join(earlier, "word").where((F.col("e_number") < F.col("number")) & _close("", "e_", similarity))
+    pairs = stored(rest.select(F.col("number").alias("late"), F.col("e_number").alias("early")).distinct()
+                   .join(first, ["late", "early"], "left_anti"), "other-line-pairs")
+    more = _similar(pairs, sets, texts, similarity).select(F.col("late").alias("number"))
+    resembling = sets.select("number", "hash").join(matched.unionByName(more).distinct(), "number").select("hash", F.lit(True).alias("similar"))
 
     # Of a set that resembles no earlier one, the first line stays and equal sets go.
     repeated = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("k"), F.min(place).alias("first")).join(resembling, "hash", "left").where(
