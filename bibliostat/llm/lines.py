@@ -158,9 +158,9 @@ def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     place = F.struct("id", "key", "line")
     lines = stored(_lines(texts, word_ranks(texts), similarity), "lines")
     # Sets are numbered by their first places, so a smaller number means an earlier line.
-    firsts = lines.groupBy("hash").agg(F.min(place).alias("place"), *(F.first(c).alias(c) for c in ("n", "sketch", "prefix")))
+    firsts = lines.groupBy("hash").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("k"), *(F.first(c).alias(c) for c in ("n", "sketch", "prefix")))
     sets = stored(firsts.orderBy("place").select(
-        F.monotonically_increasing_id().alias("number"), "hash", "place.key", "place.line", "n", "sketch", "prefix"), "line-sets")
+        F.monotonically_increasing_id().alias("number"), "hash", "k", "place.key", "place.line", "n", "sketch", "prefix"), "line-sets")
 
     # Most members of a group of variants resemble its earliest line, and need no other comparison. They share
     # several rare words, so the first half of the prefix finds them.
@@ -178,12 +178,13 @@ def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = stored(rest.select(F.col("number").alias("late"), F.col("e_number").alias("early")).distinct()
                    .join(first, ["late", "early"], "left_anti"), "other-line-pairs")
     more = _similar(pairs, sets, texts, similarity).select(F.col("late").alias("number"))
-    resembling = sets.select("number", "hash").join(matched.unionByName(more).distinct(), "number").select("hash", F.lit(True).alias("similar"))
+    resembling = matched.unionByName(more).distinct().withColumn("similar", F.lit(True))
 
     # Of a set that resembles no earlier one, the first line stays and equal sets go.
-    repeated = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("k"), F.min(place).alias("first")).join(resembling, "hash", "left").where(
-        (F.col("k") > 1) | F.col("similar")).select("hash", "first", "similar")
-    gone = lines.join(repeated, "hash").where(F.col("similar").isNotNull() | ~place.eqNullSafe(F.col("first")))
+    repeated = stored(sets.select("number", "hash", "k", "key", "line").join(resembling, "number", "left").where(
+        (F.col("k") > 1) | F.col("similar")).select("hash", F.col("key").alias("first_key"), F.col("line").alias("first_line"), "similar"), "repeated-sets")
+    gone = lines.select("hash", "key", "line").join(broadcast_if_small(repeated), "hash").where(
+        F.col("similar").isNotNull() | (F.col("key") != F.col("first_key")) | (F.col("line") != F.col("first_line")))
     per_text = stored(gone.groupBy("key").agg(F.collect_set("line").alias("gone")), "removed-lines")
     joined = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), key.alias("key")).join(
         broadcast_if_small(per_text, 20_000), "key", "left")
