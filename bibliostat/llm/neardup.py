@@ -8,7 +8,8 @@ with the probability of their weighted Jaccard similarity. Throwing takes time
 in proportion to the runs, not to runs times coordinates.
 
 Texts that agree in all coordinates of a band are compared exactly, first with
-one text of the band, then across the groups that this leaves apart.
+one text of the band, then across the groups that this leaves apart. A sketch that
+differs in at most as many bits as two bags differ in runs rules out most pairs there.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,7 @@ from .hashing import BASE, U, Words, in_portions, mix, run_hashes
 RUN_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 6
+SKETCH_BITS = 512
 PLACE = U(0xA0761D6478BD642F)
 #: A dart's name holds its moment in the upper bits and its coordinate in these.
 LOW_BITS = U((1 << 11) - 1)
@@ -96,10 +98,27 @@ def band_keys(words: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.nda
     return mix(keys).view(np.int64)
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def bag_sketch(words: np.ndarray) -> np.ndarray:
+    """``SKETCH_BITS`` bits as long numbers: every occurrence of a run flips one of them."""
+    elements, counts = shingles(words)
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    flips = mix(np.repeat(elements, counts) + number.astype(U) * U(BASE)) % U(SKETCH_BITS)
+    return np.packbits(np.bincount(flips.astype(np.int64), minlength=SKETCH_BITS) & 1).view(np.int64)
+
+
+@F.pandas_udf(T.StructType().add("bands", T.ArrayType(T.LongType())).add("sketch", T.ArrayType(T.LongType())).add("runs", T.LongType()))
+def _signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
-        yield each_text(texts, band_keys)
+        found = each_text(texts, lambda words: (band_keys(words), bag_sketch(words), max(len(words) - RUN_WORDS + 1, min(len(words), 1))))
+        yield pd.DataFrame(found.tolist(), columns=["bands", "sketch", "runs"])
+
+
+def _may_be_similar(similarity: float) -> Column:
+    """Whether the bags of ``mine`` and ``theirs`` (structs of ``sketch`` and ``runs``) can be similar: false
+    only if they differ in more runs than similar bags of their sizes do."""
+    runs, others = F.col("mine.runs"), F.col("theirs.runs")
+    bits = sum((F.bit_count(F.col("mine.sketch")[i].bitwiseXOR(F.col("theirs.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return F.greatest(F.abs(runs - others), bits) <= (runs + others) * ((1 - similarity) / (1 + similarity)) + 1e-9
 
 
 @F.pandas_udf(T.BinaryType())
@@ -143,9 +162,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = rows.where("id IS NOT NULL")
-    signed = stored(known.select("id", F.md5("text").alias("same"), _bands("text").alias("bands")), "signatures")
+    signed = stored(known.select("id", F.md5("text").alias("same"), _signature("text").alias("s")).select("id", "same", "s.*"), "signatures")
     worded = signed.where(F.size("bands") > 0)
-    firsts = stored(worded.groupBy("same").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("first")), "distinct-texts")
+    firsts = stored(worded.groupBy("same").agg(
+        F.min("id").alias("first"), *(F.first(c).alias(c) for c in ("bands", "sketch", "runs"))), "distinct-texts")
     copies = worded.join(firsts.select("same", "first"), "same").select(F.col("id").alias("src"), F.col("first").alias("dst"))
 
     banded = firsts.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
@@ -157,9 +177,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Texts that share a band but are not connected yet: compare those outside the centre's group with all others.
     groups = stored(link_components(links), "centre-groups")
     grouped = shared.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    grouped = grouped.join(firsts.select(F.col("first").alias("id"), F.struct("sketch", "runs").alias("mine")), "id")
     outside = grouped.join(groups.select(F.col("id").alias("centre"), F.col("component").alias("main")), "centre", "left").where(
-        F.col("group") != F.coalesce("main", "centre")).select("band", F.col("id").alias("other"), F.col("group").alias("apart"))
-    across = grouped.join(outside, "band").where((F.col("group") != F.col("apart"))).select(
+        F.col("group") != F.coalesce("main", "centre")).select("band", F.col("id").alias("other"), F.col("group").alias("apart"), F.col("mine").alias("theirs"))
+    across = grouped.join(outside, "band").where((F.col("group") != F.col("apart")) & _may_be_similar(similarity)).select(
         F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst")).distinct()
     untested = stored(across.join(tested, ["src", "dst"], "left_anti"), "other-pairs")
     more = similar_pairs(untested, known, similarity)

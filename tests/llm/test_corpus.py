@@ -133,6 +133,17 @@ def test_signatures_agree_as_often_as_weighted_sets_overlap():
     assert abs(same.mean() - 300 / (150 * 2.5 + 150)) < 0.05
 
 
+def test_sketches_differ_in_no_more_bits_than_bags_in_runs():
+    pick = np.random.default_rng(3)
+    for size, kinds in itertools.product((1, 5, 40, 3000), (2, 50)):
+        a = pick.integers(1, kinds + 1, size).astype(np.uint64)
+        b = np.where(pick.random(size) < 0.1, np.uint64(99), a)
+        bags = [Counter(dict(zip(*map(np.ndarray.tolist, neardup.shingles(w))))) for w in (a, b)]
+        differ = sum(((bags[0] - bags[1]) + (bags[1] - bags[0])).values())
+        bits = sum(int(x).bit_count() for x in (neardup.bag_sketch(a) ^ neardup.bag_sketch(b)).view(np.uint64))
+        assert bits <= differ
+
+
 def test_resharding(docs, texts, nothing):
     found = by_id(sharding.reshard(docs, sharding.hashed_shard(docs["text"])))
     size = Counter()
