@@ -1,8 +1,8 @@
 """The shared folder for intermediate tables and checkpoints.
 
 A cluster names it in ``spark.checkpoint.dir``; jobs read it from the session.
-Only when a session has none is Spark's warehouse folder used instead, so
-iterative jobs can still cut their lineage.
+A session on one machine may have none; Spark's warehouse folder is used then.
+On a cluster that folder may be local to a machine, so a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

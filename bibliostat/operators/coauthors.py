@@ -4,8 +4,8 @@ People are personal keys (``unknown`` excluded) authoring non-null DOIs.
 Co-author pairs are by definition every pair of people on a work, so a work
 with 1,500 authors contributes about 1.1 million pairs; they come from a
 self-join of (person, work) on the work, on long ids rather than names and
-DOIs, which adaptive execution splits when one work's partition is much
-larger than the rest. Degrees count each person's pairs. Components never
+DOIs. The authors of a large work are dealt into parts, each paired with all of
+them, so its pairs are made by several tasks. Degrees count each person's pairs. Components never
 materialise pairs: they propagate labels over the bipartite person-work graph.
 """
 
@@ -19,6 +19,10 @@ from .graph import connected_components
 from .people import person_works
 
 
+#: How many authors of one work a task pairs with all of them.
+AUTHORS_PER_PART = 100
+
+
 def _id_pairs(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(people with ids, person-work memberships on ids, pairs of person ids with shared works).
 
@@ -30,12 +34,14 @@ def _id_pairs(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     pw = person_works(records)
     people = pw.select("full_name").distinct().withColumn("pid", F.monotonically_increasing_id())
     people = people.checkpoint(eager=True)
-    works = pw.select("doi").distinct().withColumn("wid", F.monotonically_increasing_id())
+    works = pw.select("doi").distinct().withColumn("wid", F.monotonically_increasing_id()).checkpoint(eager=True)
     memberships = pw.join(people, "full_name").join(works, "doi").select("pid", "wid").checkpoint(eager=True)
-    a = memberships.select(F.col("pid").alias("pa"), "wid")
-    b = memberships.select(F.col("pid").alias("pb"), "wid")
+    parts = memberships.groupBy("wid").agg(F.ceil(F.count(F.lit(1)) / AUTHORS_PER_PART).alias("parts"))
+    dealt = memberships.join(parts, "wid")
+    a = dealt.select(F.col("pid").alias("pa"), "wid", F.pmod(F.xxhash64("pid"), "parts").alias("part"))
+    b = dealt.select(F.col("pid").alias("pb"), "wid", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     pairs = (
-        a.join(b, "wid")
+        a.join(b, ["wid", "part"])
         .where(F.col("pa") < F.col("pb"))
         .groupBy("pa", "pb")
         .agg(F.count(F.lit(1)).alias("works"))
@@ -86,7 +92,7 @@ def coauthor_components(records: DataFrame) -> DataFrame:
         .withColumn("pid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    works = pw.select("doi").distinct().withColumn("wid", F.monotonically_increasing_id())
+    works = pw.select("doi").distinct().withColumn("wid", F.monotonically_increasing_id()).checkpoint(eager=True)
     memberships = pw.join(people, "full_name").join(works, "doi").select(
         F.col("pid").alias("id"), F.col("wid").alias("group")
     )
