@@ -3,7 +3,8 @@
 A line is the set of its words, ordered from rare to common. Two sets with a Jaccard
 similarity of t must share a word among the first few of each (the prefix), have
 similar sizes, and leave enough room after the shared word's positions. What
-passes these filters is compared in full. A line with an earlier match is removed.
+passes these filters is compared in full. Sets too small to resemble any but an
+equal one are found by their hash alone. A line with an earlier match is removed.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from .hashing import U, Words, in_portions, mix
 from .passages import text_key
 
 SIMILARITY = 0.8
-#: Words of shorter lines say too little for a comparison; such lines always stay.
-MIN_WORDS = 5
 #: Word counts are kept in so many cells, whatever the size of the corpus.
 CELLS = 1 << 20
 
@@ -54,7 +53,7 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
 
 
 def line_sets(texts: list[str], ranks: np.ndarray | None = None) -> pd.DataFrame:
-    """One row per line of ``MIN_WORDS`` or more distinct words: ``text`` and ``line`` number, ``hash``
+    """One row per line that has words: ``text`` and ``line`` number, ``hash``
     of the word set, its size ``n``, the set itself (``words``), rarest first, and a
     ``sketch``: 64 bits of which every word flips one."""
     found = Words(texts)
@@ -74,17 +73,17 @@ def line_sets(texts: list[str], ranks: np.ndarray | None = None) -> pd.DataFrame
     sums = np.add.reduceat(mix(words), starts) if len(starts) else words
     flips = U(1) << (words >> U(20) & U(63))
     sketch = np.bitwise_xor.reduceat(flips, starts) if len(starts) else flips
-    long = sizes >= MIN_WORDS
     signed = words.view(np.int64)
     return pd.DataFrame({
-        "text": text[starts][long], "line": line[starts][long], "hash": mix(sums).view(np.int64)[long], "n": sizes[long],
-        "sketch": sketch.view(np.int64)[long],
-        "words": [signed[a:a + n] for a, n in zip(starts[long], sizes[long])]})
+        "text": text[starts], "line": line[starts], "hash": mix(sums).view(np.int64), "n": sizes,
+        "sketch": sketch.view(np.int64),
+        "words": [signed[a:a + n] for a, n in zip(starts, sizes)]})
 
 
 def prefix_length(n, similarity: float = SIMILARITY):
-    """How many of a set's rarest words a similar set must share one of."""
-    return n - np.ceil(n * similarity - 1e-9).astype(np.int64) + 1
+    """How many of a set's rarest words a similar set must share one of; 0 if only an equal set is
+    similar, as one word more or less already makes too large a difference."""
+    return np.where(n >= similarity * (n + 1) - 1e-9, n - np.ceil(n * similarity - 1e-9).astype(np.int64) + 1, 0)
 
 
 LINE = "key long, id {id}, line int, hash long, n int, sketch long, prefix array<long>"
@@ -149,8 +148,7 @@ def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Lines are compared as sets of words without case (A-Z) and punctuation;
     earlier means a smaller id (null first), then an earlier line. A line goes
     when any earlier line, removed or not, has a Jaccard similarity of at least
-    ``similarity``. Lines of fewer than five distinct words stay. Null texts
-    stay null; rows equal in id and text count as one. A column ``lines`` is replaced.
+    ``similarity``. Lines without words stay. Null texts stay null; rows equal in id and text count as one. A column ``lines`` is replaced.
     """
     names = [c for c in docs.columns if c != "lines"]
     key = text_key(id_col, text_col)

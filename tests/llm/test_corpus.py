@@ -197,14 +197,20 @@ def test_similar_lines(docs, texts, nothing, spark):
         kept = []
         for line in (text or "").split("\n"):
             w = set(words(line))
-            if len(w) < 5 or not any(similar(w, e) for e in earlier):
+            if not w or not any(similar(w, e) for e in earlier):
                 kept.append(line)
-            if len(w) >= 5:
+            if w:
                 earlier.append(w)
         assert found[i]["text"] == (None if text is None else "\n".join(kept)), i
     assert lines.remove_similar_lines(nothing).count() == 0
 
 
+def test_short_lines_are_removed_too(spark):
+    rows = [(1, "Share\n\nRead more\na b c d\na b c"), (2, "share!\n\nread  MORE\na b c d e\na b x\n--"), (3, "more\nRead\n--")]
+    found = by_id(lines.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i in (1, 2, 3)] == [rows[0][1], "\na b x\n--", "more\nRead\n--"]
+
+
 def test_repeated_passages(docs, texts, nothing):
     found = by_id(passages.remove_repeated_passages(docs))
     seen, gone = {}, defaultdict(set)
