@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..plans.workspace import new_run_dir
 from .common import stored
-from .numbering import buckets_for, running_total
+from .numbering import ROWS_PER_BUCKET, buckets_for, running_total
 
 OLD_SHARDS = 6
 NEW_SHARDS = 8
@@ -70,8 +70,18 @@ def hashed_shard(text: Column, shards: int = OLD_SHARDS) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(shards)).cast("int")
 
 
+def stored_place() -> Column:
+    """Where a row stands in the Parquet files of one write, for a table read straight from them.
+
+    File names begin with the number of the task that wrote them, which gets
+    longer from 100,000 on, so shorter names come first.
+    """
+    name = F.col("_metadata.file_name")
+    return F.struct(F.struct(F.length(name).alias("length"), name.alias("name")).alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def reshard(docs: DataFrame, old_shard: Column, shards: int = NEW_SHARDS, id_col: str = "doc_id",
-            text_col: str = "text", capacities: list[int] | None = None) -> DataFrame:
+            text_col: str = "text", capacities: list[int] | None = None, place: Column | None = None) -> DataFrame:
     """``docs`` with a struct column ``placed``: ``size`` (UTF-8 bytes of the text and one
     more), ``old_shard``, ``shard`` and ``slot`` (gapless from 0 in each shard).
 
@@ -80,13 +90,17 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = NEW_SHARDS, id_col
     outgrows the flow it starts in; then its rows are spread over the flows by a
     hash of the id. Null texts have size 1 and form one group; a null old shard
     counts as 0. Equal rows get different slots. A column ``placed`` is replaced.
+
+    Slots follow ``place``, a struct of ``file`` and ``row`` (a number in the file) that
+    tells all rows apart (see ``stored_place``); without it, a hash of id and text.
     """
     names = [c for c in docs.columns if c != "placed"]
     text = F.col(text_col)
     size = (F.octet_length(F.coalesce(text, F.lit(""))) + 1).cast("long")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), size.alias("size"),
                        F.coalesce(old_shard, F.lit(0)).cast("int").alias("old"),
-                       F.coalesce(F.md5(text), F.lit("")).alias("same"), F.xxhash64(F.col(id_col), text).alias("at"))
+                       F.coalesce(F.md5(text), F.lit("")).alias("same"), F.xxhash64(F.col(id_col), text).alias("at"),
+                       *([] if place is None else [place.alias("place")]))
     groups = stored(rows.groupBy("old", "same").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")), "shard-groups")
     sizes = {r["old"]: (r["bytes"], r["n"]) for r in
              groups.groupBy("old").agg(F.sum("bytes").alias("bytes"), F.sum("n").alias("n")).collect()}
@@ -114,7 +128,9 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = NEW_SHARDS, id_col
     share = F.pmod("at", F.lit(1 << 20)) / float(1 << 20)
     spread = F.col("begin") + F.floor(share * F.col("bytes"))
     placed = rows.join(targets, ["old", "same"]).withColumn("shard", F.coalesce("whole", span_at(spread)["shard"]))
-    slotted = running_total(placed, "shard", F.pmod("at", F.lit(buckets)), ["at"], F.lit(1), "slot")
+    bucket, order = (F.pmod("at", F.lit(buckets)), "at") if place is None else (
+        F.struct("place.file", F.floor(F.col("place.row") / ROWS_PER_BUCKET).alias("part")), "place")
+    slotted = running_total(placed, "shard", bucket, [order], F.lit(1), "slot")
     return slotted.select(*(F.col(f"row.`{c}`").alias(c) for c in names), F.struct(
         "size", F.col("old").alias("old_shard"), "shard", "slot").alias("placed"))
 

@@ -15,7 +15,7 @@ from bibliostat.llm.decontamination import find_contamination
 from bibliostat.llm.mixing import in_mixed_order, mix_sources
 from bibliostat.llm.neardup import near_duplicates
 from bibliostat.llm.quality import judge, language_references, measure
-from bibliostat.llm.sharding import hashed_shard, reshard
+from bibliostat.llm.sharding import hashed_shard, reshard, stored_place
 from bibliostat.sources.tables import read_table
 
 
@@ -51,8 +51,9 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with their shard of equal bytes and their place in it."""
-    placed = reshard(docs, hashed_shard(F.col("text")))
+    """All documents with their shard of equal bytes and their place in it, which keeps the
+    order of the files that ``docs`` is read from: each shard mixes the sources."""
+    placed = reshard(docs, hashed_shard(F.col("text")), place=stored_place())
     return placed.select(*docs.columns, "placed.shard", "placed.slot")
 
 

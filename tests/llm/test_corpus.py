@@ -288,6 +288,23 @@ def test_mixing_stays_within_one_block(spark, docs, texts, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_shards_keep_the_mixed_order(spark, scratch_dir):
+    import corpus_pipeline
+
+    rows = [(i, f"text {i} " + "x" * 30_000, "ab"[i % 3 > 0]) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    slot = {i: r["mix"]["slot"] for i, r in by_id(mixing.mix_sources(docs)).items()}
+    mixing.in_mixed_order(mixing.mix_sources(docs), file_bytes=5 * mixing.BLOCK_BYTES).write.parquet(f"{scratch_dir}/mixed")
+    shards = defaultdict(list)
+    for r in corpus_pipeline.deal_into_shards(spark, spark.read.parquet(f"{scratch_dir}/mixed"), "").collect():
+        shards[r["shard"]].append((r["slot"], slot[r["doc_id"]]))
+    assert len(shards) == 8
+    for placed in shards.values():
+        placed.sort()
+        assert [s for s, _ in placed] == list(range(len(placed)))
+        assert [m for _, m in placed] == sorted(m for _, m in placed)
+
+
 def test_pipeline(spark, small_dir):
     import corpus_pipeline
 
