@@ -1,9 +1,10 @@
 """Repeated passages, found as spans of consecutive sentences that occur elsewhere.
 
-At every sentence a span starts: the shortest run of sentences from there that has
-enough sentences and enough words. Equal spans get equal hashes wherever they stand, so a
-passage shared by two texts shows in all spans inside it. Of each repeated span
-the first occurrence stays, and the sentences of all others are removed.
+At every sentence a span starts, and at every sentence one ends: the shortest run of
+sentences from there, or up to there, that has enough words. A long sentence is a span by
+itself. Equal spans get equal hashes wherever they stand, and together they cover every
+sentence of a shared passage that has enough words. Of each repeated span the
+first occurrence stays, and the sentences of all others are removed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import types as T
 from .common import broadcast_if_small, stored
 from .hashing import Words, in_portions, range_hashes, running_sums
 
-SPAN_SENTENCES = 2
 SPAN_WORDS = 20
 
 
@@ -45,12 +45,16 @@ def sentence_spans(texts: list[str]) -> pd.DataFrame:
     starts = sentence_starts(words)
     text = words.text[starts]
     numbers = np.arange(len(starts))
-    last = np.maximum(np.searchsorted(np.append(starts, len(words.hash)), starts + SPAN_WORDS), numbers + SPAN_SENTENCES)
-    fits = last <= np.searchsorted(text, text, side="right")
-    first_of_text = np.searchsorted(text, text)
     bounds = np.append(starts, len(words.hash))
-    hashes = range_hashes(running_sums(words.hash), starts[fits], bounds[last[fits]])
-    return pd.DataFrame({"text": text[fits], "at": (numbers - first_of_text)[fits], "length": (last - numbers)[fits],
+    first_of_text = np.searchsorted(text, text)
+    last = np.searchsorted(bounds, starts + SPAN_WORDS)
+    onward = last <= np.searchsorted(text, text, side="right")
+    first = np.searchsorted(bounds, bounds[1:] - SPAN_WORDS, side="right") - 1
+    back = first >= first_of_text
+    back[back] = last[first[back]] != numbers[back] + 1  # else the same span starts there
+    begin, end = np.append(numbers[onward], first[back]), np.append(last[onward], numbers[back] + 1)
+    hashes = range_hashes(running_sums(words.hash), bounds[begin], bounds[end])
+    return pd.DataFrame({"text": text[begin], "at": begin - first_of_text[begin], "length": end - begin,
                          "hash": hashes.view(np.int64)})
 
 

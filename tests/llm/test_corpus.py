@@ -218,9 +218,8 @@ def test_repeated_passages(docs, texts, nothing):
         w = Words([text or ""])
         starts = passages.sentence_starts(w)
         sentences = np.split(w.hash, starts[1:]) if len(starts) else []
-        for a in range(len(sentences)):
-            b = next((b for b in range(a + 2, len(sentences) + 1) if sum(map(len, sentences[a:b])) >= 20), None)
-            if b:
+        for a, b in itertools.combinations(range(len(sentences) + 1), 2):
+            if sum(map(len, sentences[a:b])) >= 20:
                 span = tuple(np.concatenate(sentences[a:b]))
                 if seen.setdefault(span, (i, a)) != (i, a):
                     gone[i] |= set(range(a, b))
@@ -230,6 +229,14 @@ def test_repeated_passages(docs, texts, nothing):
     assert passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_long_sentences_and_ends_of_passages_are_removed(spark):
+    run = lambda word, n: " ".join(f"{word}{k}" for k in range(n)) + ". "
+    long, passage = run("long", 25), run("first", 12) + run("second", 12) + run("end", 3)
+    rows = [(1, long), (2, long), (3, run("a", 5) + long + run("b", 5)), (4, passage), (5, run("c", 5) + passage + run("d", 5)), (6, run("e", 19)), (7, run("e", 19))]
+    found = by_id(passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(1, 8)] == [long, "", run("a", 5) + run("b", 5), passage, run("c", 5) + run("d", 5), run("e", 19), run("e", 19)]
+
+
 def expected_rest(texts):
     count = Counter(b[k:k + 200] for b in texts.values() for k in range(len(b) - 199))
     for i, b in texts.items():
