@@ -5,7 +5,8 @@ is counted over the whole corpus. Postings (word, document, position) are
 stored for those rare words only; each posting shifted back by the word's place
 in a window says where the window would start, and a start that all rare words
 of the window agree on is a candidate. Candidates are compared word by word
-with the text, so every reported match is exact.
+with the text, so every hit is exact. The same postings also tell where the rare
+words stand in order and close together, as in a passage with words added, dropped or changed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ from .common import broadcast_if_small, stored, words_of
 WINDOW_WORDS = 13
 #: How many of a window's rarest places must agree on its start.
 RARE_PLACES = 3
+#: For a near match, so many of the rarest places are looked at, of which ``RARE_PLACES`` are
+#: enough: the words that a text has changed are often the rarest.
+NEAR_PLACES = 5
+#: How many words more than in the window may lie between its rare words in a near match.
+NEAR_WORDS = 3
 #: A text is contaminated when at least one word in this many is hit.
 HIT_SHARE = 20
 
@@ -44,34 +50,64 @@ def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return docs.select("key", F.posexplode(words_of(F.col("text"))).alias("at", "term")).join(terms, "term")
 
 
-def phrase_starts(docs: DataFrame, windows: DataFrame, rare_places: int = RARE_PLACES) -> DataFrame:
-    """Places where the rarest words of a window stand at the right distances: ``key``,
-    ``window``, ``start``. ``docs`` has ``key`` and ``text``; every occurrence is among them."""
+def rare_word_places(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Where the rarest words of each window stand in the texts: ``key``, ``at``, ``window``, the word's
+    ``offset`` in it, its ``rank`` from the rarest, its number ``nth`` by offset, how many words are
+    ``needed``, and their ``reach`` from first to last.
+
+    Words that no text has are passed over; ``whole`` tells that the window has
+    none. ``docs`` has ``key`` and ``text``.
+    """
     places = stored(windows.select("window", F.posexplode("words").alias("offset", "term")), "window-words")
     terms = broadcast_if_small(stored(places.select("term").distinct(), "window-terms"))
     counts = stored(_postings(docs, terms).groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term-counts")
-    rank = Window.partitionBy("window").orderBy(F.coalesce("n", F.lit(0)), "term", "offset")
+    window = Window.partitionBy("window")
     rare = stored(
-        places.join(counts, "term", "left").withColumn("rank", F.row_number().over(rank))
-        .where(F.col("rank") <= rare_places)
-        .select("window", "term", "offset", F.count(F.lit(1)).over(Window.partitionBy("window")).alias("needed")),
+        places.join(counts, "term", "left")
+        .withColumn("rank", F.row_number().over(window.orderBy(F.col("n").asc_nulls_last(), "term", "offset")))
+        .withColumn("size", F.count(F.lit(1)).over(window)).withColumn("whole", F.count("n").over(window) == F.col("size"))
+        .where((F.col("rank") <= NEAR_PLACES) & F.col("n").isNotNull())
+        .select("window", "term", "offset", "rank", "whole", F.least("size", F.lit(RARE_PLACES)).cast("int").alias("needed"),
+                F.row_number().over(window.orderBy("offset")).alias("nth"),
+                (F.max("offset").over(window) - F.min("offset").over(window)).alias("reach")),
         "rare-places")
     postings = stored(_postings(docs, broadcast_if_small(stored(rare.select("term").distinct(), "rare-terms"))),
                       "postings")
+    return postings.join(broadcast_if_small(rare), "term")
+
+
+def phrase_starts(found: DataFrame) -> DataFrame:
+    """Places where the rare words of a window stand at the right distances: ``key``,
+    ``window``, ``start``. Every occurrence of a window is among them."""
     return (
-        postings.join(broadcast_if_small(rare), "term")
-        .where(F.col("at") >= F.col("offset"))
+        found.where(F.col("whole") & (F.col("rank") <= F.col("needed")) & (F.col("at") >= F.col("offset")))
         .groupBy("key", "window", (F.col("at") - F.col("offset")).alias("start"), "needed")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") == F.col("needed")).select("key", "window", "start")
     )
 
 
+def near_windows(found: DataFrame, more: int = NEAR_WORDS) -> DataFrame:
+    """Windows of which enough rare words stand in a text in order, at most ``more`` words further apart
+    from first to last than in the window: ``key`` and ``window``."""
+    earlier = Window.partitionBy("key", "window").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    # The latest place where n words in order, up to this one, can begin.
+    chain = found.withColumn("begin1", F.col("at"))
+    for n in range(2, RARE_PLACES + 1):
+        chain = chain.withColumn(f"begin{n}", F.coalesce(*(
+            F.when(F.col("nth") == i, F.max(F.when(F.col("nth") < i, F.col(f"begin{n - 1}"))).over(earlier))
+            for i in range(n, NEAR_PLACES + 1))))
+    begin = F.get(F.array(*(f"begin{n}" for n in range(1, RARE_PLACES + 1))), F.col("needed") - 1)
+    return chain.where(F.col("at") - begin <= F.col("reach") + more).select("key", "window").distinct()
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        size: int = WINDOW_WORDS, hit_share: int = HIT_SHARE) -> DataFrame:
     """``docs`` with one struct column ``contamination`` more: ``n_words``, ``n_hit`` (words
-    inside a benchmark window), ``n_items``, ``items`` (sorted ids of the items met) and
-    ``contaminated`` (``hit_share * n_hit >= n_words``, some word being hit).
+    inside a benchmark window), ``n_items``, ``items`` (sorted ids of the items met),
+    ``contaminated`` (``hit_share * n_hit >= n_words``, some word being hit), ``n_near_items``
+    and ``near_items``: the items met exactly, and those of which a window's rare words stand in
+    order and close together (see ``near_windows``). Near matches don't count as hits.
 
     Null and empty texts have no words and are clean, as is every text when the
     benchmark is empty. Repeated rows each get their own result. A column of
@@ -82,16 +118,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                    F.xxhash64(text_col).alias("text"))
     windows = stored(benchmark_windows(benchmark, size), "benchmark-windows")
     keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
-    starts = stored(phrase_starts(keyed, windows).distinct(), "phrase-starts")
-    found = stored(
-        starts.join(windows, "window").groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "words", "items"))).alias("found")), "candidates")
+    places = rare_word_places(keyed, windows)
+    starts = stored(phrase_starts(places).distinct(), "phrase-starts")
+    exact_candidates = starts.join(windows, "window").groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("start", "words", "items"))).alias("found"))
+    near = near_windows(places).join(windows, "window").select("key", F.explode("items").alias("item")).groupBy("key").agg(
+        F.array_sort(F.collect_set("item")).alias("near"))
+    # Where a window stands exactly, its rare words are near too, so no candidate is lost.
+    found = stored(near.join(exact_candidates, "key", "left"), "candidates")
 
     names = docs.columns
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), key.alias("key"))
     joined = row.join(broadcast_if_small(found, 20_000), "key", "left")
-    words = joined.select("row", "found", words_of(F.col(f"row.`{text_col}`")).alias("words"))
-    exact = words.select("row", F.size("words").cast("long").alias("n_words"), F.when(
+    words = joined.select("row", "found", "near", words_of(F.col(f"row.`{text_col}`")).alias("words"))
+    exact = words.select("row", "near", F.size("words").cast("long").alias("n_words"), F.when(
         F.col("found").isNotNull(),
         F.filter("found", lambda f: F.slice("words", f["start"] + 1, F.size(f["words"])) == f["words"])).alias("hits"))
 
@@ -101,12 +141,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         return F.struct((so_far["n"] + fresh).alias("n"), F.greatest(so_far["end"], end).alias("end"))
 
     zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
-    counted = exact.select("row", "n_words", F.coalesce(
+    none = F.array().cast("array<string>")
+    counted = exact.select("row", "n_words", F.coalesce("near", none).alias("near_items"), F.coalesce(
         F.aggregate("hits", zero, extend, lambda x: x["n"]).cast("long"), F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce(F.array_sort(F.array_distinct(F.flatten("hits.items"))),
-                   F.array().cast("array<string>")).alias("items"))
+                   none).alias("items"))
     return counted.select(
         *(F.col(f"row.`{c}`").alias(c) for c in names),
         F.struct("n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items", (
             (F.col("n_hit") > 0) & (hit_share * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+            F.size("near_items").cast("long").alias("n_near_items"), "near_items",
         ).alias("contamination"))

@@ -35,7 +35,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "contamination.n_words", "contamination.n_hit", "contamination.n_items",
                         F.sha2(F.array_join("contamination.items", ","), 256).alias("items_sha256"),
-                        "contamination.contaminated")
+                        "contamination.contaminated", "contamination.n_near_items",
+                        F.sha2(F.array_join("contamination.near_items", ","), 256).alias("near_items_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

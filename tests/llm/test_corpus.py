@@ -274,6 +274,19 @@ def test_contamination(docs, texts, nothing, spark):
     assert decontamination.find_contamination(nothing, empty).count() == 0
 
 
+def test_altered_benchmark_passages_are_near_matches(spark):
+    item = [f"w{k:02}" for k in range(40)]
+    changed = ["other" if k % 10 == 5 else w for k, w in enumerate(item)]
+    added = [x for k, w in enumerate(item) for x in ([w, "more"] if k % 10 == 5 else [w])]
+    dropped = [w for k, w in enumerate(item) if k % 10 != 5]
+    apart = [x for w in item for x in [w] + ["far"] * 9]
+    texts = [" ".join(t) for t in (changed, added, dropped, item[::-1], apart, item)]
+    found = by_id(decontamination.find_contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                                     spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")))
+    assert [found[i]["contamination"]["near_items"] for i in range(6)] == [["7"]] * 3 + [[], [], ["7"]]
+    assert [found[i]["contamination"]["n_hit"] for i in range(6)] == [0] * 5 + [40]
+
+
 def test_mixing_stays_within_one_block(spark, docs, texts, nothing):
     weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.137), (None, 0.063)], "source string, weight double")
     pattern = mixing.slot_pattern(weights).collect()
