@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.workspace import new_run_dir
 from ..sources.tables import read_table
 from .decontamination import find_contamination
 from .common import stored
@@ -12,8 +13,10 @@ from .licences import scan_licences
 from .lines import remove_similar_lines
 from .mixing import mix_sources
 from .neardup import near_duplicates
+from .packed_ids import read_documents, write_token_ids
 from .passages import remove_repeated_passages
 from .quality import judge, language_references, measure
+from .search import search
 from .sharding import hashed_shard, reshard
 from .substrings import remove_repeated_substrings
 from .tokens import count_tokens
@@ -86,3 +89,15 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is left without byte strings that occur elsewhere."""
     rest = remove_repeated_substrings(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return rest.select("doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans", "rest.kept_sha256")
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in a newly written stream of token ids."""
+    path = new_run_dir(spark, "token-ids")
+    write_token_ids(read_table(spark, tables_dir, "documents"), path)
+    return read_documents(spark, path)
