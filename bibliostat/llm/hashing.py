@@ -92,7 +92,7 @@ class Words:
         return np.split(self.hash, np.searchsorted(self.text, np.arange(1, len(self.begins) - 1)))
 
 
-def in_portions(texts: list[str], size: int = 1 << 20):
+def in_portions(texts: list[str] | list[bytes], size: int = 1 << 20):
     """Ranges (from, to) of texts of about ``size`` characters together, one text at least."""
     start, total = 0, 0
     for i, text in enumerate(texts):

@@ -16,6 +16,8 @@ Below the folder given, ``blocks`` holds ``file`` (number of the writing task),
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -31,23 +33,33 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from .hashing import in_portions
+from .tokens import byte_letters
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 16
 #: Bytes of words and ids that a Python worker remembers; all are dropped beyond it.
-REMEMBERED_BYTES = 100_000_000
+REMEMBERED_BYTES = 160_000_000
+#: Widths for which numpy has a type.
+WHOLE_BYTES = (8, 16, 32)
+BYTE_LETTERS = dict(enumerate(byte_letters()))
+#: Letters up to U+00FF, which lower-case one by one, and common marks after them.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&]*)")
 BLOCKS = "file int, first long, n_ids int, width int, data binary, docs array<struct<doc_id:{id}, start:long, n_tokens:long>>"
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
     """The lowest ``width`` bits of each id, one after the other, low bits first."""
+    if width in WHOLE_BYTES:
+        return ids.astype(f"<u{width // 8}").tobytes()
     bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
     return np.packbits(bits, bitorder="little").tobytes()
 
 
 def unpack(data: bytes, width: int, start: int, stop: int) -> np.ndarray:
     """The ids from place ``start`` up to ``stop``; others are not touched."""
+    if width in WHOLE_BYTES:
+        return np.frombuffer(data, dtype=f"<u{width // 8}")[start:stop].astype("<u4")
     at = np.arange(start, stop, dtype=np.int64) * width
     raw = np.frombuffer(data + bytes(8), dtype=np.uint8)
     words = np.lib.stride_tricks.sliding_window_view(raw, 8)[at >> 3].copy().view("<u8")[:, 0]
@@ -58,7 +70,9 @@ class Encoder(dict):
     """Ids of texts as the tokenizers library gives them, without begin and end tokens.
 
     Where the vocabulary ignores white space, a text's ids are those of its words in a
-    row, and each word is encoded once and remembered. Otherwise whole texts are encoded.
+    row, and each word is encoded once and remembered. Of plain words, the letters and
+    the marks after them are remembered apart, and the library's model merges the
+    letters. Otherwise whole texts are encoded.
     """
 
     def __init__(self, path: str):
@@ -66,26 +80,40 @@ class Encoder(dict):
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
+        self.model = self.library.model
         self.width = max(self.library.get_vocab(with_added_tokens=True).values()).bit_length()
         self.size = 0
         together, alone, padded = (self._ids(t) for t in (["a b", "a\r\n\tb"], ["a", "b"], [" a", "b\n"]))
         self.by_word = together == [b"".join(alone)] * 2 and alone == padded
+        self.plain = self.by_word and self._ids(["Être?!", "ab"]) == [self._merge("être") + self._ids(["?!"])[0], self._merge("ab")]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.library.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if not self.by_word:
-            return [np.frombuffer(ids, dtype="<u4") for ids in self._ids(texts)]
+        return [array("I", e.ids).tobytes() for e in self.library.encode_batch(texts, add_special_tokens=False)]
+
+    def _merge(self, letters: str) -> bytes:
+        in_bytes = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [t.id for t in self.model.tokenize(in_bytes)]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        found = PLAIN_WORD.fullmatch(text) if self.plain else None
+        if not found:
+            ids = array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+        elif found[2] or not text.islower():
+            ids = self[found[1].lower().encode()] + (self[found[2].encode()] if found[2] else b"")
+        else:
+            ids = self._merge(text)
+        self[word] = ids
+        self.size += len(word) + len(ids) + 100
+        return ids
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if self.size > REMEMBERED_BYTES:
             self.clear()
             self.size = 0
-        words = [t.encode().split() for t in texts]
-        new = list({w for text in words for w in text if w not in self})
-        for word, ids in zip(new, self._ids([w.decode() for w in new])):
-            self[word] = ids
-            self.size += len(word) + len(ids) + 100
-        return [np.frombuffer(b"".join(map(self.__getitem__, text)), dtype="<u4") for text in words]
+        known = (b"".join(map(self.__getitem__, t.split())) for t in texts) if self.by_word else (
+            self._ids([t.decode() for t in texts]))
+        return [np.frombuffer(ids, dtype="<u4") for ids in known]
 
 
 @lru_cache(maxsize=2)
@@ -125,7 +153,7 @@ def write_token_ids(docs: DataFrame, path: str, id_col: str = "doc_id", text_col
                 first = end
 
         for batch in batches:
-            names, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
+            names, texts = batch.column(0).to_pylist(), [t or b"" for t in batch.column(1).to_pylist()]
             for a, b in in_portions(texts):
                 parts, at = [stream], first + len(stream)
                 for name, ids in zip(names[a:b], words.encode(texts[a:b])):
@@ -137,7 +165,7 @@ def write_token_ids(docs: DataFrame, path: str, id_col: str = "doc_id", text_col
         yield from blocks(1)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    in_order = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    in_order = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").withColumn("text", F.col("text").cast("binary"))
     in_order.mapInArrow(write, schema).write.parquet(f"{path}/blocks")
     spark = docs.sparkSession
     sizes = spark.read.parquet(f"{path}/blocks").groupBy("file").agg(F.sum("n_ids").alias("size"))

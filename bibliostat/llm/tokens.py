@@ -35,7 +35,7 @@ LATIN = {r"\p{L}": "a-z" + LATIN_LETTERS, r"\p{N}": "0-9\xB2\xB3\xB9\xBC-\xBE",
 BEYOND_LATIN = re.compile(rf"[^\x00-\x7F{LATIN_LETTERS}]")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in byte-level vocabularies:
     visible Latin-1 characters stand for themselves, the others follow from U+0100."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -54,7 +54,7 @@ class PairMerger(dict):
             raise ValueError(f"{vocabulary_path}: only lower-casing word-end vocabularies are supported")
         end = spec["model"]["end_of_word_suffix"]
         ids = spec["model"]["vocab"]
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = [ids[c] for c in letters]
         self.last = [ids[c + end] for c in letters]
         self.base = 1 << max(ids.values()).bit_length()
