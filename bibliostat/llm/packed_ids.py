@@ -39,7 +39,7 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 16
 #: Bytes of words and ids that a Python worker remembers; all are dropped beyond it.
-REMEMBERED_BYTES = 160_000_000
+REMEMBERED_BYTES = 240_000_000
 #: Widths for which numpy has a type.
 WHOLE_BYTES = (8, 16, 32)
 BYTE_LETTERS = dict(enumerate(byte_letters()))
