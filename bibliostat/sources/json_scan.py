@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .deliveries import is_json_value, numbers_as_written
 from .schema import API_RESPONSE, STORED_RESPONSE
 from .tables import flatten_responses
 
@@ -38,14 +39,21 @@ def read_response_json(spark: SparkSession, paths: str | Iterable[str], mode: st
 
 
 def _further_lines(spark: SparkSession, paths: list[str], mode: str, recursive: bool) -> DataFrame:
-    """Responses after the first in files that hold one per line; reading a file whole stops at the first."""
+    """Responses after the first in files that hold one per line; reading a file whole stops at the first.
+
+    Each line is read by itself, so a broken one costs only its own response. A
+    file is read by lines if a line after its first is a response and it is no array.
+    """
     texts = spark.read.option("recursiveFileLookup", recursive).text(paths, wholetext=True)
     lines = texts.select(F.filter(F.split("value", r"\r?\n"), lambda x: ~x.rlike(r"^\s*$")).alias("lines"))
-    several = lines.where((F.size("lines") > 1) & F.forall(
-        "lines", lambda x: x.rlike(r"^\s*\{.*\}\s*$") & F.try_parse_json(x).isNotNull()))
+    later = lines.where((F.size("lines") > 1) & ~F.get("lines", F.lit(0)).rlike(r"^\s*\[")).select(
+        F.slice("lines", 2, F.size("lines") - 1).alias("lines"))
+    is_response = lambda x: is_json_value(x) & F.from_json(x, "struct<message:string>")["message"].isNotNull()
+    line = later.where(F.exists("lines", is_response)).select(F.explode("lines").alias("line"))
+    if mode.upper() == "DROPMALFORMED":
+        line = line.where(is_json_value(F.col("line")))
     options = {"mode": "FAILFAST" if mode.upper() == "FAILFAST" else "PERMISSIVE"}
-    line = several.select(F.explode(F.slice("lines", 2, F.size("lines") - 1)).alias("line"))
-    return line.select(F.from_json("line", API_RESPONSE, options).alias("r")).select("r.*")
+    return line.select(F.from_json(numbers_as_written(F.col("line")), API_RESPONSE, options).alias("r")).select("r.*")
 
 
 def to_stored_spelling(envelopes: DataFrame) -> DataFrame:

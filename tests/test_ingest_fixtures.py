@@ -6,9 +6,11 @@ broken ones (cut-off JSON, wrong shapes, blank files).
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from bibliostat.operators import works
@@ -242,3 +244,35 @@ def test_load_or_build_from_json(spark, scratch_dir):
     assert not built and again.count() == 3
     fresh, built = load_or_build_from_json(spark, store, folder, refresh=True)
     assert built and fresh.count() == 4
+
+
+def _envelope(doi, year: str) -> str:
+    """A response made up for the test; ``year`` is JSON text."""
+    return '{"status": "ok", "message": {"DOI": %s, "reference": [{"year": %s, "key": "a: 1, 2"}]}}' % (json.dumps(doi), year)
+
+
+def test_a_broken_line_costs_only_itself(spark, scratch_dir):
+    """Cut-off lines made up for the test, at each place of a file."""
+    good = [_envelope(f"d{i}", "2020") for i in range(4)]
+    repeated_key = good[3].replace('"status": "ok"', '"status": "ok", "status": "ok"')
+    files = {
+        "last.jsonl": ([good[0], good[1], good[2][:40]], {"d0", "d1"}),
+        "middle.jsonl": ([good[0], good[1][:-1], "", "no JSON", good[2]], {"d0", "d2"}),
+        "first.jsonl": ([good[0][:30], good[1], repeated_key], {"d1", "d3"}),
+        "array.json": (["[", good[0] + ",", good[1], "]"], {"d0", "d1"}),
+    }
+    for name, (rows, want) in files.items():
+        path = _write(scratch_dir, name, "\n".join(rows))
+        assert {r.doi for r in scan_works_json(spark, path).collect()} - {None} == want, name
+        assert {r.doi for r in scan_works_json(spark, path, "DROPMALFORMED").collect()} == want, name
+
+
+@pytest.mark.parametrize("written", ["1.10", "2020.0", "1e3", "-0.50E-2", "7", "123456789012345678901234567890"])
+def test_numbers_keep_their_text(spark, scratch_dir, written):
+    path = _write(scratch_dir, "numbers.jsonl", _envelope("d0", written) + "\n" + _envelope("d1", written))
+    assert [r.reference[0].year for r in scan_works_json(spark, path).collect()] == [written] * 2
+    t = dt.datetime(2024, 5, 1)
+    body = f"[{_envelope('d0', written)},\n {_envelope('d1', written)}]"
+    files = spark.createDataFrame([("a.json", t, body), ("b.json", t, _envelope("d2", "01"))], "file_name string, modified_at timestamp, body string")
+    ingested = ingest_valid(validate(files)).collect()
+    assert [(r.doi, r.reference[0].year, r.reference[0].key) for r in ingested] == [(d, written, "a: 1, 2") for d in ("d0", "d1")]
