@@ -49,3 +49,10 @@ def extract_doi(text: Column | str) -> Column:
     found = F.regexp_extract(_c(text), DOI_IN_TEXT_PATTERN, 1)
     cleaned = F.regexp_replace(found, r"[.,;)]+$", "")
     return F.when(found != "", F.lower(cleaned))
+
+
+def compared_doi(doi: Column | str) -> Column:
+    """The form in which DOIs from different hands are compared: white space trimmed, also after a
+    leading ``doi:`` in any case, which goes, and lower-cased; null if nothing is left."""
+    bare = F.lower(strip_space(F.regexp_replace(strip_space(doi), r"^(?i)doi:", "")))
+    return F.when(bare != "", bare)

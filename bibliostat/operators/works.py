@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_instant, utc_year, utc_month
-from ..functions.dois import is_usable_doi
+from ..functions.dois import is_usable_doi, strip_space
 from ..sources.schema import WORKS_COLUMNS
 
 
@@ -95,6 +95,12 @@ def works_per_group(records: DataFrame) -> DataFrame:
     return group_work_pairs(records).groupBy("group_title").agg(F.count(F.lit(1)).alias("total"))
 
 
+def works_per_group_normalized(records: DataFrame) -> DataFrame:
+    """Distinct DOIs (null counted once) per title after merging case and outer white space; null is a title of its own."""
+    return records.select(F.lower(strip_space("groupTitle")).alias("norm_title"), "doi").distinct().groupBy("norm_title").agg(
+        F.count(F.lit(1)).alias("total"))
+
+
 def works_per_prefix(records: DataFrame) -> DataFrame:
     """Distinct DOIs (null counted once) per publisher prefix."""
     return (

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, citations, coauthors, people, quality, references, works
-from ..sources.tables import read_records, read_responses
+from ..operators import approx, citations, coauthors, history, linking, people, quality, references, reviewers, works
+from ..sources.tables import read_records, read_responses, read_table
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,3 +282,42 @@ def approx_top_cited(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_dois_from_unstructured(spark: SparkSession, tables_dir: str) -> DataFrame:
     return references.extract_dois_from_unstructured(_records(spark, tables_dir))
+
+
+def works_per_group_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return works.works_per_group_normalized(_records(spark, tables_dir))
+
+
+# Impact and people to ask
+
+
+def field_normalized_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.field_normalized_citations(_records(spark, tables_dir))
+
+
+def author_h_index_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.author_h_index_resolved(_records(spark, tables_dir))
+
+
+def reviewer_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five people for each work who know its literature but not its authors."""
+    return reviewers.suggest_reviewers(_records(spark, tables_dir))
+
+
+# The corpus through time
+
+
+def work_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.work_versions(read_responses(spark, tables_dir))
+
+
+def citation_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.citation_counts_in_time(read_records(spark, tables_dir, keep=("fetched_at",)))
+
+
+# Reference lists
+
+
+def reference_list_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DOIs for the handed-in references (``reference_lists.parquet``) that lack one."""
+    return linking.link_references(read_table(spark, tables_dir, "reference_lists"))

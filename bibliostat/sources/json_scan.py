@@ -47,7 +47,7 @@ def _further_lines(spark: SparkSession, paths: list[str], mode: str, recursive:
     texts = spark.read.option("recursiveFileLookup", recursive).text(paths, wholetext=True)
     lines = texts.select(F.filter(F.split("value", r"\r?\n"), lambda x: ~x.rlike(r"^\s*$")).alias("lines"))
     later = lines.where((F.size("lines") > 1) & ~F.get("lines", F.lit(0)).rlike(r"^\s*\[")).select(
-        F.slice("lines", 2, F.size("lines") - 1).alias("lines"))
+        F.slice("lines", 2, F.size("lines")).alias("lines"))
     is_response = lambda x: is_json_value(x) & F.from_json(x, "struct<message:string>")["message"].isNotNull()
     line = later.where(F.exists("lines", is_response)).select(F.explode("lines").alias("line"))
     if mode.upper() == "DROPMALFORMED":
