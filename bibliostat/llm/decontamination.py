@@ -5,13 +5,17 @@ is counted over the whole corpus. Postings (word, document, position) are
 stored for those rare words only; each posting shifted back by the word's place
 in a window says where the window would start, and a start that all rare words
 of the window agree on is a candidate. Candidates are compared word by word
-with the text, so every hit is exact. The same postings also tell where the rare
-words stand in order and close together, as in a passage with words added, dropped or changed.
+with the text, so every hit is exact.
+
+Near matches are passages with a few words added, dropped or changed: most of a
+window's words stand close to their place. So few may be missing that some of its rarest
+words are there, with nearly the same start. These candidates are compared with
+the text word by word too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -20,28 +24,30 @@ from .common import broadcast_if_small, stored, words_of
 WINDOW_WORDS = 13
 #: How many of a window's rarest places must agree on its start.
 RARE_PLACES = 3
-#: For a near match, so many of the rarest places are looked at, of which ``RARE_PLACES`` are
-#: enough: the words that a text has changed are often the rarest.
-NEAR_PLACES = 5
-#: How many words more than in the window may lie between its rare words in a near match.
-NEAR_WORDS = 3
+#: In a near match, all but so many words of a window stand at most ``NEAR_PLACES`` from their place.
+NEAR_MISSING = 3
+NEAR_PLACES = 3
+#: Shifted places of one near match differ by less than this.
+NEAR_SPAN = 2 * NEAR_PLACES + 1
 #: A text is contaminated when at least one word in this many is hit.
 HIT_SHARE = 20
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Distinct windows of the items: ``window`` (a hash naming it), ``words``, ``items``.
+    """Distinct windows of the items: ``window`` (a hash naming it), ``words``, ``items``, and whether it is
+    a ``passage``: these cover each item end to end, the last one ending with it.
 
-    An item with fewer than ``size`` words is one window, one without words none.
+    An item with fewer than ``size`` words is one window but no passage, one without words has none.
     """
     words = benchmark.select(F.col("item_id").cast("string").alias("item"), words_of(F.col("text")).alias("w"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("w") - size, F.lit(0)))
     return (
         words.where(F.size("w") > 0)
         .select("item", "w", F.explode(starts).alias("s"))
-        .select("item", F.slice("w", F.col("s") + 1, F.lit(size)).alias("words"))
-        .groupBy("words").agg(F.collect_set("item").alias("items"))
-        .select(F.sha2(F.array_join("words", " "), 256).alias("window"), "words", "items")
+        .select("item", F.slice("w", F.col("s") + 1, F.lit(size)).alias("words"), (
+            (F.size("w") >= size) & ((F.col("s") % size == 0) | (F.col("s") == F.size("w") - size))).alias("passage"))
+        .groupBy("words").agg(F.collect_set("item").alias("items"), F.max("passage").alias("passage"))
+        .select(F.sha2(F.array_join("words", " "), 256).alias("window"), "words", "items", "passage")
     )
 
 
@@ -51,54 +57,64 @@ def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def rare_word_places(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Where the rarest words of each window stand in the texts: ``key``, ``at``, ``window``, the word's
-    ``offset`` in it, its ``rank`` from the rarest, its number ``nth`` by offset, how many words are
-    ``needed``, and their ``reach`` from first to last.
+    """Where the rarest words of each window stand in the texts: ``key``, ``window``, the ``start`` that the place gives the
+    window, the word's ``rank`` from the rarest, how many are ``needed`` for an exact match (null if a
+    word of the window is in no text), and whether the word serves near matches (``near``).
 
-    Words that no text has are passed over; ``whole`` tells that the window has
-    none. ``docs`` has ``key`` and ``text``.
+    If ``NEAR_MISSING`` words may be missing, ``RARE_PLACES`` of so many more are there. Words that no
+    text has are surely missing, so the fewer others are looked at. ``docs`` has ``key`` and ``text``.
     """
-    places = stored(windows.select("window", F.posexplode("words").alias("offset", "term")), "window-words")
+    places = stored(windows.select("window", "passage", F.posexplode("words").alias("offset", "term")), "window-words")
     terms = broadcast_if_small(stored(places.select("term").distinct(), "window-terms"))
     counts = stored(_postings(docs, terms).groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term-counts")
     window = Window.partitionBy("window")
+    missing = F.count(F.lit(1)).over(window) - F.count("n").over(window)
+    needed = F.when(F.col("missing") == 0, F.least(F.count(F.lit(1)).over(window), F.lit(RARE_PLACES)).cast("int"))
+    near = F.col("passage") & (F.col("missing") <= NEAR_MISSING) & (F.col("rank") <= RARE_PLACES + NEAR_MISSING - F.col("missing"))
     rare = stored(
-        places.join(counts, "term", "left")
+        places.join(counts, "term", "left").withColumn("missing", missing)
         .withColumn("rank", F.row_number().over(window.orderBy(F.col("n").asc_nulls_last(), "term", "offset")))
-        .withColumn("size", F.count(F.lit(1)).over(window)).withColumn("whole", F.count("n").over(window) == F.col("size"))
-        .where((F.col("rank") <= NEAR_PLACES) & F.col("n").isNotNull())
-        .select("window", "term", "offset", "rank", "whole", F.least("size", F.lit(RARE_PLACES)).cast("int").alias("needed"),
-                F.row_number().over(window.orderBy("offset")).alias("nth"),
-                (F.max("offset").over(window) - F.min("offset").over(window)).alias("reach")),
+        .select("window", "term", "offset", "rank", needed.alias("needed"), near.alias("near"), "n")
+        .where("n IS NOT NULL AND (near OR rank <= needed)").drop("n"),
         "rare-places")
     postings = stored(_postings(docs, broadcast_if_small(stored(rare.select("term").distinct(), "rare-terms"))),
                       "postings")
-    return postings.join(broadcast_if_small(rare), "term")
+    return postings.join(broadcast_if_small(rare), "term").select(
+        "key", "window", (F.col("at") - F.col("offset")).alias("start"), "rank", "needed", "near")
 
 
 def phrase_starts(found: DataFrame) -> DataFrame:
     """Places where the rare words of a window stand at the right distances: ``key``,
     ``window``, ``start``. Every occurrence of a window is among them."""
     return (
-        found.where(F.col("whole") & (F.col("rank") <= F.col("needed")) & (F.col("at") >= F.col("offset")))
-        .groupBy("key", "window", (F.col("at") - F.col("offset")).alias("start"), "needed")
+        found.where((F.col("rank") <= F.col("needed")) & (F.col("start") >= 0))
+        .groupBy("key", "window", "start", "needed")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") == F.col("needed")).select("key", "window", "start")
     )
 
 
-def near_windows(found: DataFrame, more: int = NEAR_WORDS) -> DataFrame:
-    """Windows of which enough rare words stand in a text in order, at most ``more`` words further apart
-    from first to last than in the window: ``key`` and ``window``."""
-    earlier = Window.partitionBy("key", "window").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    # The latest place where n words in order, up to this one, can begin.
-    chain = found.withColumn("begin1", F.col("at"))
-    for n in range(2, RARE_PLACES + 1):
-        chain = chain.withColumn(f"begin{n}", F.coalesce(*(
-            F.when(F.col("nth") == i, F.max(F.when(F.col("nth") < i, F.col(f"begin{n - 1}"))).over(earlier))
-            for i in range(n, NEAR_PLACES + 1))))
-    begin = F.get(F.array(*(f"begin{n}" for n in range(1, RARE_PLACES + 1))), F.col("needed") - 1)
-    return chain.where(F.col("at") - begin <= F.col("reach") + more).select("key", "window").distinct()
+def near_starts(found: DataFrame) -> DataFrame:
+    """Places around which enough rare words of a passage stand: ``key``, ``window`` and the number of a ``stretch`` of
+    ``NEAR_SPAN`` starts; the start lies in it or in the one before. No near match is missed."""
+    stretch = F.floor(F.col("start") / NEAR_SPAN).cast("int")
+    ranks = F.expr("bit_or(shiftleft(1, rank))")
+    return (
+        found.where("near").select("key", "window", "rank", F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
+        .groupBy("key", "window", "stretch").agg(F.bit_count(ranks).alias("n"))
+        .where(F.col("n") >= RARE_PLACES).select("key", "window", "stretch")
+    )
+
+
+def stands_near(words: Column, passage: Column, stretch: Column) -> Column:
+    """Whether all but ``NEAR_MISSING`` words of ``passage`` stand near their places for a start around ``stretch``."""
+    def in_place(start: Column) -> Column:
+        low = lambda i: F.greatest(start + i - NEAR_PLACES, F.lit(0))
+        close = lambda i: F.slice(words, low(i) + 1, F.greatest(start + i + NEAR_PLACES + 1 - low(i), F.lit(0)))
+        return F.size(F.filter(F.transform(passage, lambda w, i: F.array_contains(close(i), w)), lambda there: there))
+
+    starts = F.sequence((stretch - 1) * NEAR_SPAN - NEAR_PLACES, (stretch + 1) * NEAR_SPAN + NEAR_PLACES)
+    return F.exists(starts, lambda start: in_place(start) >= F.size(passage) - NEAR_MISSING)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -106,8 +122,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """``docs`` with one struct column ``contamination`` more: ``n_words``, ``n_hit`` (words
     inside a benchmark window), ``n_items``, ``items`` (sorted ids of the items met),
     ``contaminated`` (``hit_share * n_hit >= n_words``, some word being hit), ``n_near_items``
-    and ``near_items``: the items met exactly, and those of which a window's rare words stand in
-    order and close together (see ``near_windows``). Near matches don't count as hits.
+    and ``near_items``: the items met exactly, and those of which a passage of ``size`` words is there with at most
+    ``NEAR_MISSING`` words missing and the others near their places. Near matches don't count as hits.
 
     Null and empty texts have no words and are clean, as is every text when the
     benchmark is empty. Repeated rows each get their own result. A column of
@@ -118,20 +134,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                    F.xxhash64(text_col).alias("text"))
     windows = stored(benchmark_windows(benchmark, size), "benchmark-windows")
     keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
-    places = rare_word_places(keyed, windows)
-    starts = stored(phrase_starts(places).distinct(), "phrase-starts")
-    exact_candidates = starts.join(windows, "window").groupBy("key").agg(
+    places = stored(rare_word_places(keyed, windows), "rare-word-places")
+    exact_candidates = phrase_starts(places).join(windows, "window").groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("start", "words", "items"))).alias("found"))
-    near = near_windows(places).join(windows, "window").select("key", F.explode("items").alias("item")).groupBy("key").agg(
-        F.array_sort(F.collect_set("item")).alias("near"))
-    # Where a window stands exactly, its rare words are near too, so no candidate is lost.
-    found = stored(near.join(exact_candidates, "key", "left"), "candidates")
+    near_candidates = near_starts(places).join(windows, "window").groupBy("key").agg(
+        F.collect_list(F.struct("stretch", "words", "items")).alias("near"))
+    found = stored(near_candidates.join(exact_candidates, "key", "full"), "candidates")
 
     names = docs.columns
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), key.alias("key"))
     joined = row.join(broadcast_if_small(found, 20_000), "key", "left")
     words = joined.select("row", "found", "near", words_of(F.col(f"row.`{text_col}`")).alias("words"))
-    exact = words.select("row", "near", F.size("words").cast("long").alias("n_words"), F.when(
+    none = F.array().cast("array<string>")
+    near = F.flatten(F.filter("near", lambda f: stands_near(F.col("words"), f["words"], f["stretch"]))["items"])
+    exact = words.select("row", F.coalesce(near, none).alias("near"), F.size("words").cast("long").alias("n_words"), F.when(
         F.col("found").isNotNull(),
         F.filter("found", lambda f: F.slice("words", f["start"] + 1, F.size(f["words"])) == f["words"])).alias("hits"))
 
@@ -141,14 +157,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         return F.struct((so_far["n"] + fresh).alias("n"), F.greatest(so_far["end"], end).alias("end"))
 
     zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
-    none = F.array().cast("array<string>")
-    counted = exact.select("row", "n_words", F.coalesce("near", none).alias("near_items"), F.coalesce(
+    counted = exact.select("row", "n_words", "near", F.coalesce(
         F.aggregate("hits", zero, extend, lambda x: x["n"]).cast("long"), F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce(F.array_sort(F.array_distinct(F.flatten("hits.items"))),
                    none).alias("items"))
+    all_near = F.array_sort(F.array_union("items", "near"))
     return counted.select(
         *(F.col(f"row.`{c}`").alias(c) for c in names),
         F.struct("n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items", (
             (F.col("n_hit") > 0) & (hit_share * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
-            F.size("near_items").cast("long").alias("n_near_items"), "near_items",
+            F.size(all_near).cast("long").alias("n_near_items"), all_near.alias("near_items"),
         ).alias("contamination"))

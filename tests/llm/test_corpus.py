@@ -287,6 +287,34 @@ def test_altered_benchmark_passages_are_near_matches(spark):
     assert [found[i]["contamination"]["n_hit"] for i in range(6)] == [0] * 5 + [40]
 
 
+def test_near_matches_equal_brute_force(spark, docs, texts):
+    """Benchmark items made up from the test's texts, with more and more words changed, added or dropped."""
+    pick, items = random.Random(9), []
+    for i in range(60):
+        w = words(texts[pick.choice([3, 7, 11, 42, 43, 46])])
+        start = pick.randint(0, max(0, len(w) - 30))
+        item = w[start:start + pick.randint(12, 45)]
+        for _ in range(i // 6):
+            k = pick.randrange(len(item))
+            item[k:k + 1] = pick.choice([[], ["changed"], [item[k], "added"], [pick.choice(w)]])
+        items.append((i, " ".join(item)))
+    want = defaultdict(set)
+    for item, text in items:
+        w = text.split()
+        for k in range(max(1, len(w) - 12)):
+            x = w[k:k + 13]
+            passage = len(x) == 13 and (k % 13 == 0 or k == len(w) - 13)
+            for doc, t in texts.items():
+                t = words(t)
+                exact = any(t[s:s + len(x)] == x for s in range(len(t) - len(x) + 1))
+                if exact or passage and len({*x} & {*t}) > 5 and any(
+                        sum(x[i] in t[max(0, s + i - 3):max(0, s + i + 4)] for i in range(13)) >= 10 for s in range(-13, len(t))):
+                    want[doc].add(str(item))
+    found = by_id(decontamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")))
+    assert {i: set(r["contamination"]["near_items"]) for i, r in found.items()} == {i: want[i] for i in texts}
+    assert any(set(r["contamination"]["items"]) < set(r["contamination"]["near_items"]) for r in found.values())
+
+
 def test_mixing_stays_within_one_block(spark, docs, texts, nothing):
     weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.137), (None, 0.063)], "source string, weight double")
     pattern = mixing.slot_pattern(weights).collect()
