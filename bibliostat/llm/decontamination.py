@@ -34,7 +34,7 @@ HIT_SHARE = 20
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Distinct windows of the items: ``window`` (a hash naming it), ``words``, ``items``, and whether it is
+    """Distinct windows of the items: ``window`` (a number that lasts once stored), ``words``, ``items``, and whether it is
     a ``passage``: these cover each item end to end, the last one ending with it.
 
     An item with fewer than ``size`` words is one window but no passage, one without words has none.
@@ -47,7 +47,7 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
         .select("item", F.slice("w", F.col("s") + 1, F.lit(size)).alias("words"), (
             (F.size("w") >= size) & ((F.col("s") % size == 0) | (F.col("s") == F.size("w") - size))).alias("passage"))
         .groupBy("words").agg(F.collect_set("item").alias("items"), F.max("passage").alias("passage"))
-        .select(F.sha2(F.array_join("words", " "), 256).alias("window"), "words", "items", "passage")
+        .select(F.monotonically_increasing_id().alias("window"), "words", "items", "passage")
     )
 
 
@@ -79,30 +79,26 @@ def rare_word_places(docs: DataFrame, windows: DataFrame) -> DataFrame:
         "rare-places")
     postings = stored(_postings(docs, broadcast_if_small(stored(rare.select("term").distinct(), "rare-terms"))),
                       "postings")
-    return postings.join(broadcast_if_small(rare), "term").select(
+    # A document's postings meet in one task before they are multiplied by the windows, which then need no shuffle.
+    return postings.repartition("key").join(broadcast_if_small(rare), "term").select(
         "key", "window", (F.col("at") - F.col("offset")).alias("start"), "rank", "needed", "near")
 
 
-def phrase_starts(found: DataFrame) -> DataFrame:
-    """Places where the rare words of a window stand at the right distances: ``key``,
-    ``window``, ``start``. Every occurrence of a window is among them."""
-    return (
-        found.where((F.col("rank") <= F.col("needed")) & (F.col("start") >= 0))
-        .groupBy("key", "window", "start", "needed")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") == F.col("needed")).select("key", "window", "start")
-    )
+def window_candidates(found: DataFrame) -> DataFrame:
+    """Where windows may stand in the texts: ``key``, ``window``, ``exact`` and ``place``.
 
-
-def near_starts(found: DataFrame) -> DataFrame:
-    """Places around which enough rare words of a passage stand: ``key``, ``window`` and the number of a ``stretch`` of
-    ``NEAR_SPAN`` starts; the start lies in it or in the one before. No near match is missed."""
+    For an exact candidate, all rare words agree on the start ``place``. For a near one,
+    enough of them stand around a stretch of ``NEAR_SPAN`` starts, whose number is
+    ``place``; the start lies in it or in the one before. No match is missed.
+    """
     stretch = F.floor(F.col("start") / NEAR_SPAN).cast("int")
-    ranks = F.expr("bit_or(shiftleft(1, rank))")
+    exact = (F.col("rank") <= F.col("needed")) & (F.col("start") >= 0)
+    place = lambda wanted, exact, at: F.when(wanted, F.struct(F.lit(exact).alias("exact"), at.alias("place")))
+    places = F.array_compact(F.array(place(exact, True, F.col("start")), place(F.col("near"), False, stretch), place(F.col("near"), False, stretch + 1)))
     return (
-        found.where("near").select("key", "window", "rank", F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
-        .groupBy("key", "window", "stretch").agg(F.bit_count(ranks).alias("n"))
-        .where(F.col("n") >= RARE_PLACES).select("key", "window", "stretch")
+        found.select("key", "window", "rank", "needed", F.explode(places).alias("p"))
+        .groupBy("key", "window", "p.exact", "p.place").agg(F.expr("bit_count(bit_or(shiftleft(1, rank)))").alias("n"), F.max("needed").alias("needed"))
+        .where(F.col("n") >= F.when(F.col("exact"), F.col("needed")).otherwise(RARE_PLACES)).drop("n", "needed")
     )
 
 
@@ -130,30 +126,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     ``docs`` called ``contamination`` is replaced.
     """
     docs = docs.drop("contamination")
-    key = F.struct(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"),
-                   F.xxhash64(text_col).alias("text"))
+    key = F.xxhash64(id_col, text_col)  # texts that happen to share it only get each other's candidates
     windows = stored(benchmark_windows(benchmark, size), "benchmark-windows")
     keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
-    places = stored(rare_word_places(keyed, windows), "rare-word-places")
-    exact_candidates = phrase_starts(places).join(windows, "window").groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("start", "words", "items"))).alias("found"))
-    near_candidates = near_starts(places).join(windows, "window").groupBy("key").agg(
-        F.collect_list(F.struct("stretch", "words", "items")).alias("near"))
-    found = stored(near_candidates.join(exact_candidates, "key", "full"), "candidates")
+    candidates = window_candidates(rare_word_places(keyed, windows)).join(broadcast_if_small(windows), "window")
+    by_kind = lambda exact: F.sort_array(F.collect_list(F.when(F.col("exact") == exact, F.struct("place", "words", "items"))))
+    found = stored(candidates.groupBy("key").agg(by_kind(True).alias("found"), by_kind(False).alias("near")), "candidates")
 
     names = docs.columns
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), key.alias("key"))
     joined = row.join(broadcast_if_small(found, 20_000), "key", "left")
     words = joined.select("row", "found", "near", words_of(F.col(f"row.`{text_col}`")).alias("words"))
     none = F.array().cast("array<string>")
-    near = F.flatten(F.filter("near", lambda f: stands_near(F.col("words"), f["words"], f["stretch"]))["items"])
+    near = F.flatten(F.filter("near", lambda f: stands_near(F.col("words"), f["words"], f["place"]))["items"])
     exact = words.select("row", F.coalesce(near, none).alias("near"), F.size("words").cast("long").alias("n_words"), F.when(
         F.col("found").isNotNull(),
-        F.filter("found", lambda f: F.slice("words", f["start"] + 1, F.size(f["words"])) == f["words"])).alias("hits"))
+        F.filter("found", lambda f: F.slice("words", f["place"] + 1, F.size(f["words"])) == f["words"])).alias("hits"))
 
     def extend(so_far, hit):
-        end = hit["start"] + F.size(hit["words"])
-        fresh = F.greatest(end - F.greatest(so_far["end"], hit["start"]), F.lit(0))
+        end = hit["place"] + F.size(hit["words"])
+        fresh = F.greatest(end - F.greatest(so_far["end"], hit["place"]), F.lit(0))
         return F.struct((so_far["n"] + fresh).alias("n"), F.greatest(so_far["end"], end).alias("end"))
 
     zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))

@@ -38,8 +38,9 @@ from .tokens import byte_letters
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 16
-#: Bytes of words and ids that a Python worker remembers; all are dropped beyond it.
-REMEMBERED_BYTES = 240_000_000
+#: Words that a Python worker remembers; all are dropped beyond it. Longer ones than ``LONG_WORD`` bytes are not kept.
+REMEMBERED_WORDS = 1_800_000
+LONG_WORD = 100
 #: Widths for which numpy has a type.
 WHOLE_BYTES = (8, 16, 32)
 BYTE_LETTERS = dict(enumerate(byte_letters()))
@@ -82,7 +83,6 @@ class Encoder(dict):
         self.library.no_padding()
         self.model = self.library.model
         self.width = max(self.library.get_vocab(with_added_tokens=True).values()).bit_length()
-        self.size = 0
         together, alone, padded = (self._ids(t) for t in (["a b", "a\r\n\tb"], ["a", "b"], [" a", "b\n"]))
         self.by_word = together == [b"".join(alone)] * 2 and alone == padded
         self.plain = self.by_word and self._ids(["Être?!", "ab"]) == [self._merge("être") + self._ids(["?!"])[0], self._merge("ab")]
@@ -91,7 +91,7 @@ class Encoder(dict):
         return [array("I", e.ids).tobytes() for e in self.library.encode_batch(texts, add_special_tokens=False)]
 
     def _merge(self, letters: str) -> bytes:
-        in_bytes = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        in_bytes = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS)
         return array("I", [t.id for t in self.model.tokenize(in_bytes)]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
@@ -103,14 +103,13 @@ class Encoder(dict):
             ids = self[found[1].lower().encode()] + (self[found[2].encode()] if found[2] else b"")
         else:
             ids = self._merge(text)
-        self[word] = ids
-        self.size += len(word) + len(ids) + 100
+        if len(word) <= LONG_WORD:
+            self[word] = ids
         return ids
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        if self.size > REMEMBERED_BYTES:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
-            self.size = 0
         known = (b"".join(map(self.__getitem__, t.split())) for t in texts) if self.by_word else (
             self._ids([t.decode() for t in texts]))
         return [np.frombuffer(ids, dtype="<u4") for ids in known]
