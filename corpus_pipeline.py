@@ -7,6 +7,9 @@ folder of tables, and returns documents with the same columns; the last one adds
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,27 @@ from bibliostat.llm.sharding import hashed_shard, reshard, stored_place
 from bibliostat.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def row_by_row(stage: Stage) -> Stage:
+    """Lets a stage that rejects documents by id also judge tables with repeated or missing ids.
+
+    Such rows are numbered for the stage and get their own ids back afterwards, so
+    each row is kept or rejected by itself.
+    """
+    @wraps(stage)
+    def judged(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+        if ids.where("n > 1 OR doc_id IS NULL").isEmpty():
+            return stage(spark, docs, tables_dir)
+        whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+        numbered = stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", "lang", "source", whole), "numbered-rows")
+        return stage(spark, numbered, tables_dir).select("row.*")
+
+    return judged
+
+
 def without(docs: DataFrame, verdicts: DataFrame, rejected: str, label: str) -> DataFrame:
     """``docs`` without the ids whose verdict meets the condition ``rejected``.
 
@@ -28,17 +52,20 @@ def without(docs: DataFrame, verdicts: DataFrame, rejected: str, label: str) ->
     return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(docs.columns)
 
 
+@row_by_row
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     measured = stored(measure(docs.select("doc_id", "text", "lang")).select("doc_id", "measures"), "quality-measures")
     return without(docs, judge(measured, language_references(measured)), "NOT verdict.kept", "quality")
 
 
+@row_by_row
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
     return without(docs, near_duplicates(docs), "NOT kept", "near-copies")
 
 
+@row_by_row
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a considerable part of a benchmark item."""
     found = find_contamination(docs.select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
@@ -52,9 +79,11 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents with their shard of equal bytes and their place in it, which keeps the
-    order of the files that ``docs`` is read from: each shard mixes the sources."""
+    order of the files that ``docs`` is read from: each shard mixes the sources. Columns
+    of ``docs`` named ``shard`` or ``slot`` are replaced."""
     placed = reshard(docs, hashed_shard(F.col("text")), place=stored_place())
-    return placed.select(*docs.columns, "placed.shard", "placed.slot")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    return placed.select(*kept, "placed.shard", "placed.slot")
 
 
 STAGES = [
