@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import people, works
+from ..operators.corpus_graph import export_graph
 from ..sources.sinks import read_csv, read_json_lines, write_csv, write_json_lines
 from ..sources.store import load_or_build, read_store, write_store
 from ..sources.tables import read_records
@@ -57,3 +58,8 @@ def csv_export_single(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_csv_roundtrip(
         works.works_per_month(read_records(spark, tables_dir)), path, MONTH_SCHEMA, single_file=True
     )
+
+
+def graph_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus as node and edge tables in a fresh run folder; returns the nodes."""
+    return export_graph(read_records(spark, tables_dir), new_run_dir(spark, "corpus-graph"))
