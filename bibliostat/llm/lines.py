@@ -44,9 +44,9 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"cell": cells, "n": total[cells]})
 
     counts = docs.select("text").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    table = counts.toPandas()
+    table = counts.toArrow()  # two flat columns, never a Python object for each row
     cells = np.zeros(CELLS, dtype=np.int64)
-    cells[table["cell"]] = table["n"]
+    cells[table["cell"].to_numpy()] = table["n"].to_numpy()
     ranks = np.empty(CELLS, dtype=np.int64)
     ranks[np.argsort(cells, kind="stable")] = np.arange(CELLS)
     return ranks
