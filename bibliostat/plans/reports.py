@@ -295,6 +295,10 @@ def field_normalized_citations(spark: SparkSession, tables_dir: str) -> DataFram
     return citations.field_normalized_citations(_records(spark, tables_dir))
 
 
+def disruption_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return citations.disruption_index(_records(spark, tables_dir))
+
+
 def author_h_index_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     return citations.author_h_index_resolved(_records(spark, tables_dir))
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from bibliostat.operators import reviewers
+from bibliostat.operators import citations, reviewers
 from bibliostat.plans import reports
 from bibliostat.sources.tables import read_records
 
@@ -66,3 +66,28 @@ def test_impact_averages_one(spark, mid_dir):
     assert any(None not in impacts for impacts in cohorts.values())
     for impacts in cohorts.values():
         assert set(impacts) == {None} or sum(impacts) / len(impacts) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_disruption(spark, request, folder):
+    """Exact counts, and estimates of the citing works within 5 % for nearly all works."""
+    tables = request.getfixturevalue(folder)
+    years = {r.doi: r.created_year for r in citations.work_years(read_records(spark, tables)).collect()}
+    cites, citing = defaultdict(set), defaultdict(set)
+    for r in read_records(spark, tables).select("doi", "reference").collect():
+        if r.doi is not None:
+            cites[r.doi] |= {x.doi for x in r.reference or [] if x is not None and x.doi and x.doi.strip(" ")} - {r.doi}
+    for doi, dois in cites.items():
+        for d in dois:
+            citing[d].add(doi)
+    want = {}
+    for doi, year in years.items():
+        later = lambda dois: {d for d in dois if years.get(d, 0) > year}
+        around = later(set().union(*(citing[d] for d in cites[doi])))
+        if cites[doi] and later(citing[doi]):
+            want[doi] = year, len(later(citing[doi]) - around), len(later(citing[doi]) & around), len(around - citing[doi])
+    found = {r.doi: r for r in reports.disruption_index(spark, tables).collect()}
+    assert want and {d: tuple(r[1:4]) for d, r in found.items()} == {d: w[:3] for d, w in want.items()}
+    near = [abs(found[d].refs_only - w[3]) <= 0.05 * (w[3] + w[2]) for d, w in want.items()]
+    assert sum(near) >= 0.95 * len(near)
+    assert all(r.disruption == (r.work_only - r.both) / (r.work_only + r.both + r.refs_only) for r in found.values())
