@@ -254,6 +254,18 @@ def test_repeated_substrings(docs, texts, nothing, monkeypatch, slices):
     assert substrings.remove_repeated_substrings(nothing).count() == 0
 
 
+def test_strings_beside_long_common_ones_are_no_repeats():
+    """Made-up bytes: a few slices share 270 of them and go on differently, the others share nothing."""
+    pick = random.Random(3)
+    made = lambda n: bytes(pick.choices(b"ab", k=n))
+    for _ in range(20):
+        common = made(270)
+        slices = [made(pick.randint(0, 20)) + common + made(pick.randint(20, 46)) for _ in range(3)] + [made(336) for _ in range(9)]
+        count = Counter(s[k:k + 200] for s in slices for k in range(len(s) - 199))
+        repeated = [count[s[k:k + 200]] > 1 and k <= len(s) - 200 for s in slices for k in range(len(s))]
+        assert substrings.repeated_starts(slices).tolist() == repeated
+
+
 def test_contamination(docs, texts, nothing, spark):
     cut = lambda i, a, b: " ".join(words(texts[i])[a:b])
     items = [(0, cut(42, 5, 40)), (1, cut(3, 0, 13).upper()), (2, "not there at all " * 5), (3, None), (4, ""), (5, cut(7, 2, 6)), (1, "one"), (11, "a b c")]
