@@ -36,7 +36,7 @@ def record_cited_dois(refs: str = "reference") -> Column:
     return F.array_distinct(F.filter(F.col(f"{refs}.doi"), lambda d: is_usable_doi(d)))
 
 
-def _record_sets(records: DataFrame) -> DataFrame:
+def record_sets(records: DataFrame) -> DataFrame:
     """Per record: doi, its distinct named keys and distinct usable cited DOIs (both sorted)."""
     return records.select(
         "doi",
@@ -55,11 +55,16 @@ def _triples(per_record: DataFrame) -> DataFrame:
 
 def author_references(records: DataFrame) -> DataFrame:
     """Distinct (full_name, doi, cited_doi) triples behind references per person."""
-    return _triples(_record_sets(records))
+    return _triples(record_sets(records))
 
 
 def references_per_person(records: DataFrame) -> DataFrame:
-    """Number of distinct references with a DOI each named person made.
+    """Number of distinct references with a DOI each named person made."""
+    return count_references(record_sets(records))
+
+
+def count_references(per_record: DataFrame) -> DataFrame:
+    """References per person from the sets of :func:`record_sets`; repeated rows change nothing.
 
     Most DOIs have one version (or identical copies): there, every named
     author simply gets the size of the record's cited set, and no triple is
@@ -69,7 +74,6 @@ def references_per_person(records: DataFrame) -> DataFrame:
     semantics needs. Versions are compared exactly (min and max of the sorted
     sets per DOI), not by hash.
     """
-    per_record = _record_sets(records)
     versions = per_record.groupBy("doi").agg(
         F.min(F.struct("keys", "cited")).alias("lo"), F.max(F.struct("keys", "cited")).alias("hi")
     )
