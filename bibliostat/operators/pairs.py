@@ -1,57 +1,73 @@
 """Exact set-overlap pairs: which sets share at least ``t`` tokens.
 
 Used for bibliographic coupling (works sharing cited DOIs) and co-citation
-(cited DOIs sharing citing works). The obvious plan -- self-join memberships
-on the token -- emits every pair of sets holding a token, so one heavily
-cited DOI shared by a third of all works would emit a third of all works
-squared.
-
-Prefix filtering avoids that and stays exact. Order tokens globally from rare
-to frequent and drop each set's ``t - j`` most frequent tokens; what is left
-is its *prefix*. If two sets share ``t`` tokens, their ``j`` rarest shared
-tokens lie in both prefixes (pigeonhole). So candidate pairs come from a
-self-join on prefix tokens, kept when they share ``j`` of them, and the hot
-tokens, which sit at the frequent end of nearly every set, never drive
-candidate generation. ``j`` is 2 when ``t >= 3`` (most accidental pairs share
-a single rare token and are dropped before verification) and 1 otherwise.
-
-Candidates are verified exactly, cheaply: a shared token lies in both
-prefixes (counted while generating candidates) or in one set's suffix, which
-holds only ``t - j`` tokens, so verification looks up at most ``2 (t - j)``
-tokens per candidate instead of whole sets.
-
-Sets and tokens are mapped to long ids once (materialised), so every pair
-shuffle carries 8-byte keys instead of DOI strings. The most frequent tokens
-of each set are found with rounds of a grouped ``max`` (partially aggregated)
-and an anti-join, so no set is ever gathered into a single task; each round
-is checkpointed so the rounds do not nest their plans inside one another.
+(cited DOIs sharing citing works). A self-join on the token makes a row for
+every token that two sets share, and a heavily cited DOI is shared by a fifth of
+all works: the rows to shuffle and count grow much faster than the sets.
+
+So the sets are dealt into blocks, and each pair of blocks is compared in one task,
+which counts the common tokens of its sets in memory. What is shuffled is every
+set once for each block, never a pair of sets, and only pairs that share
+enough tokens leave the task. Blocks have a bounded number of tokens, so larger
+tables make more tasks, not larger ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..checkpoints import ensure_checkpoint_dir
 
-
-def _drop_most_frequent(m: DataFrame, k: int) -> DataFrame:
-    """Memberships minus each set's ``k`` most frequent tokens (ties by token id)."""
-    freq = m.groupBy("token").agg(F.count(F.lit(1)).alias("tf"))
-    rest = m.join(freq, "token")
-    for _ in range(k):
-        top = rest.groupBy("set_id").agg(F.max(F.struct("tf", "token")).alias("top")).select(
-            "set_id", F.col("top.token").alias("token")
-        )
-        rest = rest.join(top, ["set_id", "token"], "left_anti").checkpoint(eager=True)
-    return rest.select("set_id", "token")
-
-
-def _dense_ids(values: DataFrame, name: str, id_name: str) -> DataFrame:
-    """Distinct values with a unique long id each, materialised so ids are stable."""
-    return values.select(name).distinct().withColumn(id_name, F.monotonically_increasing_id()).checkpoint(
-        eager=True
-    )
+#: A block has about this many tokens at most, all its sets together.
+TOKENS_PER_BLOCK = 1_000_000
+#: Smaller tables get up to ``SPREAD`` blocks too, to keep all cores busy, but none below this size.
+TOKENS_WORTH_A_TASK = 50_000
+SPREAD = 16
+#: Pairs that a task hands on together.
+PAIRS_PER_BATCH = 100_000
+
+
+def _blocks(tokens: int) -> int:
+    return max(-(-tokens // TOKENS_PER_BLOCK), min(SPREAD, 1 + tokens // TOKENS_WORTH_A_TASK))
+
+
+def _joined(parts: list[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names of the sets, where each one's tokens end, and all tokens in a row."""
+    lists = [tokens for part in parts for tokens in part["tokens"]]
+    names = np.concatenate([part["set_id"].to_numpy(dtype=object) for part in parts])
+    return names, np.cumsum([len(tokens) for tokens in lists]), np.concatenate(lists)
+
+
+def _common_tokens(mine: list[pd.DataFrame], others: list[pd.DataFrame] | None, t: int) -> Iterator[pd.DataFrame]:
+    """Pairs of a set of ``mine`` and one of ``others`` (None: a later one of ``mine``) with ``t`` common tokens or more."""
+    names, ends, tokens = _joined(mine)
+    other_names, other_ends, other_tokens = (names, ends, tokens) if others is None else _joined(others)
+    order = np.argsort(other_tokens, kind="stable")
+    holders = np.repeat(np.arange(len(other_names)), np.diff(other_ends, prepend=0))[order]
+    other_tokens = other_tokens[order]
+    first, last = np.searchsorted(other_tokens, tokens), np.searchsorted(other_tokens, tokens, side="right")
+    found, size, start = [], 0, 0
+    for i, end in enumerate(ends):
+        counts = np.bincount(np.concatenate([holders[a:b] for a, b in zip(first[start:end], last[start:end])]))
+        start = end
+        if others is None:
+            counts[:i + 1] = 0
+        partners = np.flatnonzero(counts >= t)
+        if len(partners):
+            found.append((i, partners, counts[partners]))
+            size += len(partners)
+        if found and (size >= PAIRS_PER_BATCH or end == ends[-1]):
+            yield pd.DataFrame({
+                "set_a": np.repeat(names[[i for i, _, _ in found]], [len(p) for _, p, _ in found]),
+                "set_b": other_names[np.concatenate([p for _, p, _ in found])],
+                "overlap": np.concatenate([n for _, _, n in found])})
+            found, size = [], 0
 
 
 def overlap_pairs(memberships: DataFrame, min_overlap: int) -> DataFrame:
@@ -65,58 +81,26 @@ def overlap_pairs(memberships: DataFrame, min_overlap: int) -> DataFrame:
         raise ValueError("min_overlap must be at least 1")
     ensure_checkpoint_dir(memberships.sparkSession)
     distinct = memberships.select("set_id", "token").distinct()
-    sizes = distinct.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= t)
-    kept = distinct.join(sizes.select("set_id"), "set_id", "left_semi")
-
-    set_ids = _dense_ids(kept, "set_id", "sid")
-    token_ids = _dense_ids(kept, "token", "tid")
-    m = (
-        kept.join(set_ids, "set_id")
-        .join(token_ids, "token")
-        .select(F.col("sid").alias("set_id"), F.col("tid").alias("token"))
-        .checkpoint(eager=True)
-    )
-
-    shared_in_prefix = 1 if t <= 2 else 2
-    prefix = _drop_most_frequent(m, t - shared_in_prefix)
-    suffix = m.join(prefix, ["set_id", "token"], "left_anti")
-
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.col("set_id").alias(name), "token")
-
-    both_prefixes = (
-        side(prefix, "set_a").join(side(prefix, "set_b"), "token")
-        .where(F.col("set_a") < F.col("set_b"))
-        .groupBy("set_a", "set_b")
-        .agg(F.count(F.lit(1)).alias("pp"))
-        .where(F.col("pp") >= shared_in_prefix)
-        .checkpoint(eager=True)
-    )
-    candidates = both_prefixes.select("set_a", "set_b")
-    suffix_a_in_b = (
-        candidates.join(side(suffix, "set_a"), "set_a")
-        .join(side(m, "set_b"), ["set_b", "token"], "left_semi")
-        .groupBy("set_a", "set_b")
-        .agg(F.count(F.lit(1)).alias("sa"))
-    )
-    suffix_b_in_prefix_a = (
-        candidates.join(side(suffix, "set_b"), "set_b")
-        .join(side(prefix, "set_a"), ["set_a", "token"], "left_semi")
-        .groupBy("set_a", "set_b")
-        .agg(F.count(F.lit(1)).alias("sb"))
-    )
-    overlap = F.col("pp") + F.coalesce("sa", F.lit(0)) + F.coalesce("sb", F.lit(0))
-    found = (
-        both_prefixes.join(suffix_a_in_b, ["set_a", "set_b"], "left")
-        .join(suffix_b_in_prefix_a, ["set_a", "set_b"], "left")
-        .select("set_a", "set_b", overlap.alias("overlap"))
-        .where(F.col("overlap") >= t)
-    )
-    names_a = set_ids.select(F.col("sid").alias("set_a"), F.col("set_id").alias("name_a"))
-    names_b = set_ids.select(F.col("sid").alias("set_b"), F.col("set_id").alias("name_b"))
-    named = found.join(names_a, "set_a").join(names_b, "set_b")
-    return named.select(
-        F.least("name_a", "name_b").alias("set_a"),
-        F.greatest("name_a", "name_b").alias("set_b"),
-        "overlap",
-    )
+    # Tokens of one set only are never shared. The others get numbers, stored so that they stay.
+    shared = distinct.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "token", F.monotonically_increasing_id().alias("number")).checkpoint(eager=True)
+    sets = distinct.join(shared, "token").groupBy("set_id").agg(F.collect_list("number").alias("tokens")).where(
+        F.size("tokens") >= t).checkpoint(eager=True)
+    blocks = _blocks(sets.agg(F.sum(F.size("tokens"))).first()[0] or 0)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        low, high = [], []
+        for batch in batches:
+            low.append(batch[batch["block"] == batch["low"]])
+            high.append(batch[batch["block"] != batch["low"]])
+        mine, others = ([part for part in parts if len(part)] for parts in (low, high))
+        if mine and (others or batch["low"].iloc[0] == batch["high"].iloc[0]):
+            yield from _common_tokens(mine, others or None, t)
+
+    block = F.pmod(F.xxhash64("set_id"), F.lit(blocks)).cast("int")
+    dealt = sets.select("set_id", "tokens", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    tasks = dealt.select("set_id", "tokens", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    name = sets.schema["set_id"].dataType
+    pairs = tasks.repartition(blocks * (blocks + 1) // 2, "low", "high").groupBy("low", "high").applyInPandas(
+        compare, T.StructType().add("set_a", name).add("set_b", name).add("overlap", "long"))
+    return pairs.select(F.least("set_a", "set_b").alias("set_a"), F.greatest("set_a", "set_b").alias("set_b"), "overlap")

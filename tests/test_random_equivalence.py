@@ -11,7 +11,7 @@ from itertools import combinations
 
 import pytest
 
-from bibliostat.operators import references
+from bibliostat.operators import pairs, references
 from bibliostat.operators.pairs import overlap_pairs
 
 from .works_builder import person, ref, work, works_df
@@ -93,3 +93,18 @@ def test_overlap_pairs_equal_brute_force(spark, seed, t):
     df = spark.createDataFrame(memberships, "set_id string, token string")
     got = {(r.set_a, r.set_b): r.overlap for r in overlap_pairs(df, t).collect()}
     assert got == _brute_pairs(memberships, t)
+
+
+@pytest.mark.parametrize("t", [1, 3])
+def test_overlap_pairs_are_counted_where_they_are_found(spark, monkeypatch, t):
+    """Many small blocks give the same pairs, and no pair of sets is joined or counted after a shuffle."""
+    monkeypatch.setattr(pairs, "TOKENS_PER_BLOCK", 60)
+    monkeypatch.setattr(pairs, "PAIRS_PER_BATCH", 7)
+    rng = random.Random(t)
+    memberships = [(s, tok) for s in range(50) for tok in {min(int(rng.expovariate(0.2)), 30) for _ in range(rng.randint(0, 12))}]
+    found = overlap_pairs(spark.createDataFrame(memberships, "set_id long, token long"), t)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    rows = found.collect()
+    want = _brute_pairs(memberships, t)
+    assert len(rows) == len(want) > 50 and {(r.set_a, r.set_b): r.overlap for r in rows} == want
