@@ -2,10 +2,11 @@
 
 People are personal keys (``unknown`` excluded) authoring non-null DOIs.
 Co-author pairs are by definition every pair of people on a work, so a work
-with 1,500 authors contributes about 1.1 million pairs; they come from a
-self-join of (person, work) on the work, on long ids rather than names and
-DOIs. The authors of a large work are dealt into parts, each paired with all of
-them, so its pairs are made by several tasks. Degrees count each person's pairs. Components never
+with 1,500 authors contributes about 1.1 million pairs. Two people's common works
+are the overlap of the sets of works they wrote, counted without shuffling pairs. Degrees
+count each person's pairs from a self-join of (person, work) on the work, on long ids
+rather than names and DOIs; the authors of a large work are dealt into parts, each paired
+with all of them, so its pairs are made by several tasks. Components never
 materialise pairs: they propagate labels over the bipartite person-work graph.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..checkpoints import ensure_checkpoint_dir
 from .graph import connected_components
+from .pairs import overlap_pairs
 from .people import person_works
 
 
@@ -51,14 +53,9 @@ def _id_pairs(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def coauthor_pairs(records: DataFrame) -> DataFrame:
     """Unordered pairs of people with the number of DOIs they share."""
-    people, _, pairs = _id_pairs(records)
-    na = people.select(F.col("pid").alias("pa"), F.col("full_name").alias("name_a"))
-    nb = people.select(F.col("pid").alias("pb"), F.col("full_name").alias("name_b"))
-    return pairs.join(na, "pa").join(nb, "pb").select(
-        F.least("name_a", "name_b").alias("person_a"),
-        F.greatest("name_a", "name_b").alias("person_b"),
-        "works",
-    )
+    works_of = person_works(records).select(F.col("full_name").alias("set_id"), F.col("doi").alias("token"))
+    return overlap_pairs(works_of, 1).select(
+        F.col("set_a").alias("person_a"), F.col("set_b").alias("person_b"), F.col("overlap").alias("works"))
 
 
 def coauthor_degree(records: DataFrame) -> DataFrame:

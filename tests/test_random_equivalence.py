@@ -11,7 +11,7 @@ from itertools import combinations
 
 import pytest
 
-from bibliostat.operators import pairs, references
+from bibliostat.operators import coauthors, pairs, references
 from bibliostat.operators.pairs import overlap_pairs
 
 from .works_builder import person, ref, work, works_df
@@ -108,3 +108,13 @@ def test_overlap_pairs_are_counted_where_they_are_found(spark, monkeypatch, t):
     rows = found.collect()
     want = _brute_pairs(memberships, t)
     assert len(rows) == len(want) > 50 and {(r.set_a, r.set_b): r.overlap for r in rows} == want
+
+
+def test_coauthor_pairs_are_not_shuffled(spark):
+    """A work with many authors, made up for the test: its pairs come out of the task that found them."""
+    rows = [work(f"w{i}", authors=[person("P", str(n)) for n in range(i, 40)]) for i in range(3)]
+    found = coauthors.coauthor_pairs(works_df(spark, rows))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    want = {(*sorted((f"P{a}", f"P{b}")), min(a, 2) + 1) for a, b in combinations(range(40), 2)}
+    assert {tuple(r) for r in found.collect()} == want
