@@ -59,6 +59,24 @@ def test_famous_works_count_in_full(spark, monkeypatch, part):
     assert len(want) > 50 and len(found) == len(want) and set(found) == want
 
 
+def test_pairs_of_works_and_people_are_not_stored(spark, monkeypatch):
+    """Works made up so that every person knows the literature of every work."""
+    stored, materialize = [], reviewers.materialize
+
+    def counted(df, path):
+        stored.append(materialize(df, path))
+        return stored[-1]
+
+    monkeypatch.setattr(reviewers, "materialize", counted)
+    for name, few in (("CITED_PER_PART", 400), ("WORKS_AT_ONCE", 7), ("PAIRS_AT_ONCE", 10)):
+        monkeypatch.setattr(reviewers, name, few, raising=False)
+    records = works_df(spark, [work(f"w{i}", authors=[person("P", str(i)), person("P", str(i // 2))],
+                                    refs=[ref(f"c{k}") for k in range(3 + i % 3)]) for i in range(200)])
+    found = {tuple(r) for r in reviewers.suggest_reviewers(records).collect()}
+    assert len(found) == 1000 and found == suggestions(records.collect())
+    assert max(table.count() for table in stored) <= 200 * 5
+
+
 def test_impact_averages_one(spark, mid_dir):
     cohorts = defaultdict(list)
     for r in reports.field_normalized_citations(spark, mid_dir).collect():
