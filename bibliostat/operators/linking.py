@@ -41,33 +41,40 @@ def description_words(fields: tuple[str, ...] = DESCRIPTION) -> Column:
     return F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}\p{Nd}]+)"), F.lit(1))))
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Adds ``ranked``: each set's words with the rarest first, in one order for all sets."""
-    words = sets.select("words", F.explode("words").alias("word"))
+def _rarest_first(sets: DataFrame, path: str) -> DataFrame:
+    """Adds ``ranks``: numbers for the words of each set, in one order for all sets, with the rarest first.
+
+    Only the numbers of sets and words are shuffled, never a whole set for each of its words.
+    """
+    words = sets.select("number", F.explode("words").alias("word"))
     frequency = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    ranked = words.join(frequency, "word").groupBy("words").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked"))
-    return sets.join(ranked.select("words", F.col("ranked.word").alias("ranked")), "words")
+    order = materialize(frequency.orderBy("n", "word").select("word", F.monotonically_increasing_id().alias("rank")), path)
+    ranks = words.join(order, "word").groupBy("number").agg(F.array_sort(F.collect_list("rank")).alias("ranks"))
+    return sets.drop("words").join(ranks, "number")
 
 
 def _prefix(percent: int) -> Column:
-    """The rare words of which a partner with this similarity must share at least one."""
-    n = F.size("words")
+    """The rare words of which a partner with this similarity must share at least one, and their places."""
+    n = F.size("ranks")
     needed = F.floor((n * percent + 99) / 100).cast("int")
-    return F.explode(F.slice("ranked", F.lit(1), n - needed + 1))
+    return F.posexplode(F.slice("ranks", F.lit(1), n - needed + 1))
 
 
 def _most_similar(asked: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Per set of ``asked`` words: the highest similarity of ``percent`` or more, and the first and last DOI that reach it."""
-    mine = asked.select("words", _prefix(percent).alias("word"))
-    theirs = known.select(F.col("words").alias("other"), "first_doi", "last_doi", _prefix(percent).alias("word"))
-    n, m = F.size("words"), F.size("other")
-    common = F.size(F.array_intersect("words", "other"))
-    pairs = mine.join(theirs, "word").where((n * 100 >= m * percent) & (m * 100 >= n * percent)).select(
-        "words", "first_doi", "last_doi", common.alias("common"), (n + m - common).alias("all"))
+    """Per set of ``asked``: the highest similarity of ``percent`` or more, and the first and last DOI that reach it."""
+    mine = asked.select("number", "ranks", _prefix(percent).alias("i", "rank"))
+    theirs = known.select(F.col("ranks").alias("other"), "first_doi", "last_doi", _prefix(percent).alias("j", "rank"))
+    n, m = F.size("ranks"), F.size("other")
+    # Words before and after the shared one that both sets can have in common at most.
+    possible = F.least("i", "j") + F.least(n - F.col("i"), m - F.col("j"))
+    common = F.size(F.array_intersect("ranks", "other"))
+    pairs = mine.join(theirs, "rank").where(
+        (n * 100 >= m * percent) & (m * 100 >= n * percent) & (possible * (100 + percent) >= (n + m) * percent)
+    ).select("number", "first_doi", "last_doi", common.alias("common"), (n + m - common).alias("all"))
     similar = pairs.where(F.col("common") * 100 >= F.col("all") * percent).withColumn("similarity", F.col("common") / F.col("all"))
-    return similar.groupBy("words").agg(
+    return similar.groupBy("number").agg(
         F.max(F.struct("similarity", "last_doi")).alias("last"), F.min(F.struct(-F.col("similarity"), "first_doi")).alias("first"),
-    ).select("words", "last.similarity", "first.first_doi", "last.last_doi")
+    ).select("number", "last.similarity", "first.first_doi", "last.last_doi")
 
 
 def link_references(references: DataFrame) -> DataFrame:
@@ -83,12 +90,14 @@ def link_references(references: DataFrame) -> DataFrame:
     described = materialize(described, f"{run}/described")
     sets = described.groupBy("words").agg(
         F.min("doi").alias("first_doi"), F.max("doi").alias("last_doi"), F.max(F.col("doi").isNull()).alias("asked"))
-    sets = materialize(_rarest_first(sets), f"{run}/sets")
-    known = sets.where("first_doi IS NOT NULL")
-    found = [known.where("asked").select("words", F.lit(1.0).alias("similarity"), "first_doi", "last_doi")]
-    open_sets = sets.where("asked AND first_doi IS NULL")
+    sets = materialize(sets.withColumn("number", F.monotonically_increasing_id()), f"{run}/sets")
+    ranked = materialize(_rarest_first(sets, f"{run}/word-order"), f"{run}/ranked")
+    known = ranked.where("first_doi IS NOT NULL")
+    found = [known.where("asked").select("number", F.lit(1.0).alias("similarity"), "first_doi", "last_doi")]
+    open_sets = ranked.where("asked AND first_doi IS NULL")
     for percent in STEPS:
         found.append(materialize(_most_similar(open_sets, known, percent), f"{run}/similar-{percent}"))
-        open_sets = open_sets.join(found[-1], "words", "left_anti")
+        open_sets = open_sets.join(found[-1], "number", "left_anti")
     clear = reduce(DataFrame.unionByName, found).where(F.col("first_doi") == F.col("last_doi"))
-    return described.where("doi IS NULL").join(clear, "words").select("ref_id", F.col("first_doi").alias("doi"), "similarity")
+    linked = sets.select("number", "words").join(clear, "number")
+    return described.where("doi IS NULL").join(linked, "words").select("ref_id", F.col("first_doi").alias("doi"), "similarity")

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from bibliostat.operators.linking import DESCRIPTION, link_references
+from bibliostat.operators.linking import DESCRIPTION, _rarest_first, link_references
 from bibliostat.plans import reports
 
 SPACE = " \t\n\x0b\f\r\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
@@ -70,3 +70,13 @@ def test_ties_and_blanks(spark):
     found = {r["ref_id"]: (r["doi"], r["similarity"]) for r in link_references(spark.createDataFrame(rows, schema)).collect()}
     assert found == {3: ("10.1/a", 1.0), 4: ("10.1/a", 8 / 9), 12: ("10.1/d", 1.0)}
     assert link_references(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_sets_are_joined_by_numbers_only(spark, scratch_dir):
+    """Whole texts must not travel with each of their words: what is joined holds numbers, the rarest word first."""
+    sets = spark.createDataFrame(
+        [(1, ["a", "b", "c"], "10.1/a"), (2, ["a", "b"], None), (3, ["a"], None)], "number long, words array<string>, first_doi string")
+    ranked = _rarest_first(sets, f"{scratch_dir}/order")
+    assert dict(ranked.dtypes) == {"number": "bigint", "first_doi": "string", "ranks": "array<bigint>"}
+    ranks = {r["number"]: r["ranks"] for r in ranked.collect()}
+    assert ranks[1][1:] == ranks[2] and ranks[2][1:] == ranks[3] and len(ranks[3]) == 1
