Co-author degrees (coauthor_degree): let the number of tasks follow the number of pairs

Symptom: Counting co-authors of 79,170 responses spilled 140 MB to disk.
Evidence: Six tasks, sized by their 11 MB of input, made 28 million pairs and merged them in memory; the result was then read and merged twice, once for each side of a pair.
Fix: The authors of works are dealt to tasks by the number of pairs they make, about 500,000 for each task, and merged pairs are read once and counted for both people.
Effect: at 1 GB of input CPU 1257 -> 961 s, shuffle 2.26 -> 3.01 GB, spill 1.39 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 49 -> 10 s, peak JVM execution memory of a task 755 -> 304 MB; at 6 GB of input CPU 5644 -> 3600 s, shuffle 10.33 -> 18.23 GB, spill 8.71 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 306 -> 10 s, peak JVM execution memory of a task 2718 -> 638 MB; with hot keys, at 1 GB of input CPU 1208 -> 843 s, shuffle 2.27 -> 3.00 GB, spill 1.37 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 45 -> 8 s, peak JVM execution memory of a task 994 -> 304 MB.

@@ -6,7 +6,8 @@ with 1,500 authors contributes about 1.1 million pairs. Two people's common work
 are the overlap of the sets of works they wrote, counted without shuffling pairs. Degrees
 count each person's pairs from a self-join of (person, work) on the work, on long ids
 rather than names and DOIs; the authors of a large work are dealt into parts, each paired
-with all of them, so its pairs are made by several tasks. Components never
+with all of them, so its pairs are made by several tasks. The number of tasks follows the
+number of pairs, since a few large works make most of them from little input. Components never
 materialise pairs: they propagate labels over the bipartite person-work graph.
 """
 
@@ -23,6 +24,8 @@ from .people import person_works
 
 #: How many authors of one work a task pairs with all of them.
 AUTHORS_PER_PART = 100
+#: About how many pairs of authors a task makes, and at most holds in memory to merge repeated ones.
+PAIRS_PER_TASK = 500_000
 
 
 def _id_pairs(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -38,12 +41,15 @@ def _id_pairs(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     people = people.checkpoint(eager=True)
     works = pw.select("doi").distinct().withColumn("wid", F.monotonically_increasing_id()).checkpoint(eager=True)
     memberships = pw.join(people, "full_name").join(works, "doi").select("pid", "wid").checkpoint(eager=True)
-    parts = memberships.groupBy("wid").agg(F.ceil(F.count(F.lit(1)) / AUTHORS_PER_PART).alias("parts"))
-    dealt = memberships.join(parts, "wid")
+    sizes = memberships.groupBy("wid").agg(F.count(F.lit(1)).alias("authors"))
+    # Pairs, and the authors themselves: works with one author make no pairs, but are read too.
+    rows = sizes.agg(F.sum(F.expr("authors * (authors + 1) div 2"))).first()[0] or 0
+    tasks = 1 + rows // PAIRS_PER_TASK
+    dealt = memberships.join(sizes.select("wid", F.ceil(F.col("authors") / AUTHORS_PER_PART).alias("parts")), "wid")
     a = dealt.select(F.col("pid").alias("pa"), "wid", F.pmod(F.xxhash64("pid"), "parts").alias("part"))
     b = dealt.select(F.col("pid").alias("pb"), "wid", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     pairs = (
-        a.join(b, ["wid", "part"])
+        a.repartition(tasks, "wid", "part").join(b.repartition(tasks, "wid", "part"), ["wid", "part"])
         .where(F.col("pa") < F.col("pb"))
         .groupBy("pa", "pb")
         .agg(F.count(F.lit(1)).alias("works"))
@@ -63,8 +69,7 @@ def coauthor_degree(records: DataFrame) -> DataFrame:
     people, memberships, pairs = _id_pairs(records)
     works = memberships.groupBy("pid").agg(F.count(F.lit(1)).alias("works"))
     partners = (
-        pairs.select(F.col("pa").alias("pid"))
-        .unionAll(pairs.select(F.col("pb").alias("pid")))
+        pairs.select(F.explode(F.array("pa", "pb")).alias("pid"))
         .groupBy("pid")
         .agg(F.count(F.lit(1)).alias("coauthors"))
     )

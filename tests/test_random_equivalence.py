@@ -6,6 +6,7 @@ All names, DOIs and tokens are generated for the test.
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -118,3 +119,31 @@ def test_coauthor_pairs_are_not_shuffled(spark):
     assert "Join" not in plan and "Aggregate" not in plan
     want = {(*sorted((f"P{a}", f"P{b}")), min(a, 2) + 1) for a, b in combinations(range(40), 2)}
     assert {tuple(r) for r in found.collect()} == want
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_coauthor_degrees_of_random_works(spark, seed):
+    """Null DOIs, unnamed people, repeated records and people without co-authors included."""
+    rows = _random_works(random.Random(seed), 12) + [work("alone", authors=[person("So", "Lo")]), work("none", authors=[])]
+    rows += rows[:4]
+    authors = defaultdict(set)
+    for r in rows:
+        for a in r["author"] or []:
+            name = ((a and a["given"] or "") + (a and a["family"] or "")).strip(" ")
+            if r["doi"] is not None and name not in ("", "unknown"):
+                authors[r["doi"]].add(name)
+    people = set().union(*authors.values())
+    want = {(p, sum(p in a for a in authors.values()), len(set().union(*(a for a in authors.values() if p in a))) - 1) for p in people}
+    got = [tuple(r) for r in coauthors.coauthor_degree(works_df(spark, rows)).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_tasks_that_pair_authors_grow_with_the_pairs(spark, monkeypatch):
+    """One work of 40 authors makes 780 pairs from 40 rows; no task makes many more than the limit."""
+    monkeypatch.setattr(coauthors, "PAIRS_PER_TASK", 100)
+    monkeypatch.setattr(coauthors, "AUTHORS_PER_PART", 5)
+    rows = [work("w", authors=[person("P", str(n)) for n in range(40)]), work("v", authors=[person("P", "1"), person("Q", "1")])]
+    degrees = coauthors.coauthor_degree(works_df(spark, rows))
+    plan = degrees._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(wid#\d+L?, part#\d+L?, (\d+)\)", plan)) == {"9"}
+    assert {tuple(r) for r in degrees.collect()} == {("P1", 2, 40), ("Q1", 1, 1)} | {(f"P{n}", 1, 39) for n in range(40) if n != 1}
