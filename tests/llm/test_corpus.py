@@ -254,6 +254,19 @@ def test_repeated_substrings(docs, texts, nothing, monkeypatch, slices):
     assert substrings.remove_repeated_substrings(nothing).count() == 0
 
 
+def test_removed_spans_are_merged(spark):
+    """Overlapping, touching, nested and repeated spans become one, so each text is joined with its few maximal runs."""
+    rng = random.Random(5)
+    spans = [(key, low, low + rng.randint(1, 9)) for key in range(40) for low in (rng.randint(0, 60) for _ in range(rng.randint(1, 12)))]
+    spans += spans[:30] + [(99, 0, 5), (99, 5, 9), (99, 10, 12)]
+    found = {r.key: [tuple(s) for s in r.spans] for r in substrings.merged_spans(spark.createDataFrame(spans, "key long, low int, high int")).collect()}
+    covered = defaultdict(set)
+    for key, low, high in spans:
+        covered[key] |= set(range(low, high))
+    assert found == {key: [(b, next(e for e in itertools.count(b) if e not in at)) for b in sorted(at) if b - 1 not in at] for key, at in covered.items()}
+    assert found[99] == [(0, 9), (10, 12)]
+
+
 def test_strings_beside_long_common_ones_are_no_repeats():
     """Made-up bytes: a few slices share 270 of them and go on differently, the others share nothing."""
     pick = random.Random(3)
